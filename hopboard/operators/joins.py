@@ -26,7 +26,9 @@ BUCKET_COL = "_join_bucket"
 
 
 def _bucket_of(micros: Column, width_us: int) -> Column:
-    return F.floor(micros / F.lit(width_us)).cast("long")
+    """floor(micros / width) in exact integer arithmetic."""
+    w = F.lit(width_us)
+    return ((micros - F.pmod(micros, w)) / w).cast("long")
 
 
 def band_condition(left_time: Column, right_time: Column,

@@ -22,13 +22,24 @@ def recency_rank(df: DataFrame, keys: list[str], order: str = "window_end",
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "window_end") -> DataFrame:
     """The row with the greatest ``order`` of every key.
 
-    Windows of one key are distinct, so there is one such row. Computed as a
-    max_by aggregate, which combines map-side before the shuffle instead of
+    Windows of one key are distinct, so there is one such row. Computed as one
+    max_by per column (all pick the same row): fixed-width buffers keep it a
+    hash aggregate that combines map-side before the shuffle, instead of
     sorting every window of a key in one task.
     """
     rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
+    picks = [F.max(order).alias(c) if c == order else F.max_by(F.col(c), F.col(order)).alias(c)
+             for c in rest]
+    return df.groupBy(*keys).agg(*picks)
+
+
+def newest_window_only(df: DataFrame, order: str = "window_end") -> DataFrame:
+    """Rows whose ``order`` equals its maximum over the whole input.
+
+    The maximum is one row, joined back on equality (a broadcast of one row).
+    """
+    newest = df.agg(F.max(order).alias("_newest"))
+    return df.join(F.broadcast(newest), F.col(order) == F.col("_newest"), "inner").drop("_newest")
 
 
 def score_order(score: str, tiebreak: list[str] | None = None) -> list[Column]:
