@@ -72,6 +72,35 @@ def metrics_by_window(joined: DataFrame, distinct: str = "approx",
                             size, slide)
 
 
+def newest_window_per_key(joined: DataFrame, distinct: str | None = "approx",
+                          keys: list[str] | None = None,
+                          size: timedelta = defaults.WINDOW,
+                          slide: timedelta = defaults.SLIDE) -> DataFrame:
+    """Each key's newest hopping window and its metrics, without expanding rows into windows.
+
+    Over a whole table the newest window of a key is the one starting at the
+    slide boundary at or before the key's newest view, so it holds exactly the
+    key's rows of that last slide step. Rows are therefore grouped once per
+    (key, step), map-side combined, and each key keeps its last step: the same
+    result as ranking all size / slide windows per row, with a sixth of the
+    aggregation work.
+    """
+    keys = keys or GROUP
+    step = defaults.micros(slide)
+    us = F.unix_micros("view_ts")
+    slot = ((us - F.pmod(us, F.lit(step))) / F.lit(step)).cast("long")
+    metrics = view_metrics(distinct=distinct) if distinct else view_metrics()[:1]
+    names = ["viewtime_sum", "users_count"][:len(metrics)]
+    per_step = joined.groupBy(*keys, slot.alias("_slot")).agg(*metrics)
+    latest = per_step.groupBy(*keys).agg(
+        F.max("_slot").alias("_slot"), *[F.max_by(n, "_slot").alias(n) for n in names])
+    start = F.col("_slot") * F.lit(step)
+    return latest.select(
+        *keys, F.timestamp_micros(start).alias("window_start"),
+        F.timestamp_micros(start + F.lit(defaults.micros(size))).alias("window_end"), *names,
+    )
+
+
 def newest_slot_start(views: DataFrame, slide: timedelta = defaults.SLIDE) -> int:
     """Start, in epoch microseconds, of the newest window over all views.
 
@@ -113,11 +142,12 @@ def top_pages_plan(views: DataFrame, users: DataFrame, latest: str = "per_key",
         metrics = metrics_by_window(join_views_users(views, users), distinct, size=size, slide=slide)
         end = F.timestamp_micros(F.lit(start + defaults.micros(size)))
         metrics = metrics.where(F.col("window_end") == end)
+        board = leaderboard(metrics, k, ties)
     elif latest == "per_key":
-        metrics = metrics_by_window(join_views_users(views, users), distinct, size=size, slide=slide)
+        newest = newest_window_per_key(join_views_users(views, users), distinct, size=size, slide=slide)
+        board = top_k_per_group(newest, ["gender"], "viewtime_sum", k, ties, tiebreak=["pageid"])
     else:
         raise ValueError(f"latest must be per_key or global, not {latest!r}")
-    board = leaderboard(metrics, k, ties)
     return sort_leaderboard(board).select(*OUTPUT)
 
 
@@ -221,15 +251,13 @@ def window_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_window_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (gender, page)'s newest window with its metrics (exact viewers)."""
-    metrics = _metrics_job(spark, data_dir, "exact")
-    return latest_per_key(metrics, GROUP).select(
-        "gender", "pageid", "window_start", "window_end", "viewtime_sum", "users_count"
-    )
+    joined = join_views_users(*_load(spark, data_dir))
+    return newest_window_per_key(joined, "exact")
 
 
 def page_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of pages within each gender by view time in their newest window."""
-    latest = latest_per_key(_window_groups(spark, data_dir), GROUP)
+    latest = newest_window_per_key(join_views_users(*_load(spark, data_dir)), distinct=None)
     return dense_rank_within(latest, ["gender"], "viewtime_sum").select(
         "gender", "pageid", "viewtime_sum", "g_rank"
     )

@@ -41,3 +41,31 @@ def watermark_policy(spark: SparkSession, policy: str = "max") -> Iterator[None]
             spark.conf.unset(POLICY_KEY)
         else:
             spark.conf.set(POLICY_KEY, old)
+
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORES = {
+    "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+@contextmanager
+def state_store(spark: SparkSession, kind: str | None) -> Iterator[None]:
+    """Choose the state store of queries started inside the block (None keeps the session's).
+
+    "rocksdb" keeps join buffers and window aggregates off the JVM heap, which
+    large state needs; "hdfs" keeps them in memory, faster while they fit.
+    """
+    if kind is None:
+        yield
+        return
+    old = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, STATE_STORES[kind])
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, old)
