@@ -7,7 +7,7 @@ partners appears once with nulls on the right.
 On tables the join adds a time bucket to the equality key. Each left row sits in
 the bucket of its own time; each right row is copied into every bucket whose
 left rows it can reach (one or two when the bucket is at least as wide as the
-band). A pair therefore meets in exactly one task, a very active key is spread
+band, more for narrower buckets, which suit extremely active keys). A pair therefore meets in exactly one task, a very active key is spread
 over as many tasks as it has buckets, and each task compares a view only with
 the records of one bucket plus the band. On streams the bucket is left out:
 state eviction by watermark bounds the work there.
@@ -69,8 +69,8 @@ def interval_join(
         return left.join(right, cond, joins[how])
 
     width = defaults.micros(bucket)
-    if width < defaults.micros(before + after):
-        raise ValueError("interval_join: bucket must be at least as wide as the band")
+    if width <= 0:
+        raise ValueError("interval_join: bucket must be a positive duration")
     lb, rb = "_l" + BUCKET_COL, "_r" + BUCKET_COL
     left_b = left.withColumn(lb, _bucket_of(F.unix_micros(lt), width))
     r_us = F.unix_micros(rt)

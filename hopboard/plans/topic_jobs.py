@@ -65,17 +65,9 @@ def decode_with_quarantine(checked: DataFrame, fields: list[str], out_dir: str)
         F.when(F.col("reason").isNull(), F.lit("records")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     flat.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    spark = checked.sparkSession
-    quarantined = spark.read.parquet(f"{out_dir}/outcome=quarantine") if _exists(spark, f"{out_dir}/outcome=quarantine") else None
-    if quarantined is not None:
-        log.info("quarantined %d records under %s", quarantined.count(), out_dir)
-    return spark.read.parquet(f"{out_dir}/outcome=records").select(*ENVELOPE_ID, *fields)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    log.info("decoded records and quarantine written under %s", out_dir)
+    landed = checked.sparkSession.read.parquet(out_dir)
+    return landed.where(F.col("outcome") == "records").select(*ENVELOPE_ID, *fields)
 
 
 def decode_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:

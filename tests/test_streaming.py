@@ -150,3 +150,16 @@ def test_stream_file_reader_takes_a_folder(spark, work):
     spark.createDataFrame([(None, None, "t", 0, 0, at(0), 0)], ENVELOPE).write.parquet(f"{work}/t")
     s = stream_topic_files(spark, f"{work}/t")
     assert s.isStreaming and s.schema == ENVELOPE
+
+
+def test_late_rows_are_dropped_behind_the_watermark(spark, work):
+    src = f"{work}/in"
+    schema = "partition int, offset bigint, ts timestamp"
+    read = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    out, ck = f"{work}/out", f"{work}/ck"
+    steps = [[(0, 0, at(100)), (0, 1, at(200))], [(0, 2, at(185)), (0, 3, at(195)), (0, 1, at(200))]]
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, schema).write.parquet(f"{src}/s{i}")
+        jobs.start_to_table(jobs.drop_late(read(), "ts", ["partition", "offset"]), out, ck).awaitTermination()
+    kept = sorted(r["offset"] for r in spark.read.parquet(out).collect())
+    assert kept == [0, 1, 3]
