@@ -9,8 +9,9 @@ the bucket of its own time; each right row is copied into every bucket whose
 left rows it can reach (one or two when the bucket is at least as wide as the
 band, more for narrower buckets, which suit extremely active keys). A pair therefore meets in exactly one task, a very active key is spread
 over as many tasks as it has buckets, and each task compares a view only with
-the records of one bucket plus the band. On streams the bucket is left out:
-state eviction by watermark bounds the work there.
+the records of one bucket plus the band. Streams use the same key: the
+stream-stream join keeps the band condition for state eviction, and the
+bucket keeps each probe to one user-minute of buffered records.
 """
 
 from __future__ import annotations
