@@ -93,21 +93,19 @@ def with_position(df: DataFrame, group: str = "gender", score: str = "viewtime_s
                   tiebreak: str = "pageid", name: str = "position") -> DataFrame:
     """Add the 1-based place of each row in the published order.
 
-    Computed without a single-task window over all rows: a row's place is the
-    number of rows in earlier groups (from a per-group count, one row per
-    group) plus its row number within its own group.
+    Computed without a single-task window over all rows: a row's place is its
+    row number within its group plus the rows of all earlier groups. Group
+    sizes come from the same partitioning by group, and only one row per
+    group (its size) meets in one task to form the running offsets.
     """
-    within = Window.partitionBy(group).orderBy(F.col(score).desc_nulls_last(),
-                                               F.col(tiebreak).asc_nulls_last())
-    ranked = df.withColumn("_pos_in_group", F.row_number().over(within))
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_group_rows"))
-    before = Window.orderBy(F.col(group).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(
-        F.col(group).alias("_g"),
-        F.coalesce(F.sum("_group_rows").over(before), F.lit(0)).alias("_offset"),
-    )
+    by_group = Window.partitionBy(group)
+    within = by_group.orderBy(F.col(score).desc_nulls_last(), F.col(tiebreak).asc_nulls_last())
+    ranked = df.select(*df.columns, F.row_number().over(within).alias("_pos_in_group"),
+                       F.count(F.lit(1)).over(by_group).alias("_group_rows"))
+    before = Window.orderBy(F.col("_g").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranked.where(F.col("_pos_in_group") == 1).select(
+        F.col(group).alias("_g"), "_group_rows"
+    ).select("_g", F.coalesce(F.sum("_group_rows").over(before), F.lit(0)).alias("_offset"))
     out = ranked.join(offsets, ranked[group].eqNullSafe(offsets["_g"]), "inner")
     return out.select(
         (F.col("_offset") + F.col("_pos_in_group")).cast("int").alias(name), *df.columns

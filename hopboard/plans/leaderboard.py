@@ -30,6 +30,7 @@ from hopboard.operators.ranking import (
     with_position,
 )
 from hopboard.operators.windows import hopping_windows, view_metrics, windowed_metrics
+from hopboard.session import cut_lineage
 from hopboard.sources.tables import page_views, user_records
 
 GROUP = ["gender", "pageid"]
@@ -265,7 +266,10 @@ def page_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact leaderboard in published order, with each row's 1-based position."""
-    board = top_pages_exact(spark, data_dir)
+    views, users = _load(spark, data_dir)
+    newest = newest_window_per_key(join_views_users(views, users), "exact")
+    board = top_k_per_group(newest, ["gender"], "viewtime_sum", defaults.TOP_K, "dense")
+    board = cut_lineage(board.select(*OUTPUT), "sorted_leaderboard")
     return with_position(board).orderBy("position")
 
 
@@ -327,20 +331,16 @@ def join_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted back by the count.
     """
     views, users = _load(spark, data_dir)
-    unique = views.groupBy("partition", "offset").agg(
-        F.first("view_ts").alias("view_ts"),
-        F.first("userid").alias("pageviews_userid"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    # Copies are equal rows, so grouping by every needed column merges exactly them.
+    unique = views.groupBy("partition", "offset", "view_ts", F.col("userid").alias("pageviews_userid")).agg(
+        F.count(F.lit(1)).alias("copies"))
     pairs = interval_join(unique, user_side(users), "pageviews_userid", "users_userid",
                           "view_ts", "user_ts", how="left")
-    per_view = pairs.groupBy("partition", "offset").agg(
-        F.first("view_ts").alias("view_ts"),
-        F.first("copies").alias("copies"),
+    # A set of one-field structs counts a null gender as a value of its own.
+    matched_gender = F.when(F.col("user_ts").isNotNull(), F.struct(F.col("gender")))
+    per_view = pairs.groupBy("partition", "offset", "view_ts", "copies").agg(
         F.count("user_ts").alias("records"),
-        (F.count_distinct(F.col("gender"))
-         + F.max(F.when(F.col("user_ts").isNotNull() & F.col("gender").isNull(), 1).otherwise(0))
-         ).alias("genders"),
+        F.size(F.collect_set(matched_gender)).alias("genders"),
     )
     c = F.col("copies")
     return per_view.groupBy(utc_hour("view_ts").alias("hour")).agg(

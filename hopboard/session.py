@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,3 +26,19 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/hopboard/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame, job: str) -> DataFrame:
+    """Materialise ``df`` in the shared folder and continue from the stored copy.
+
+    Used where a small intermediate result feeds two branches of a plan: it is
+    computed once, and a lost executor re-reads it instead of recomputing it.
+    Uses Spark's reliable checkpoint when the context has a checkpoint folder,
+    else a table written under ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{run_dir(spark, job)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
