@@ -350,3 +350,18 @@ def join_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("genders") >= 2, c).otherwise(0)).cast("long").alias("conflicting"),
         F.sum(c * F.greatest(F.col("records"), F.lit(1))).cast("long").alias("joined_rows"),
     )
+
+
+def viewtime_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed view time per gender, page and hopping window (null when every view time is null)."""
+    joined = join_views_users(*_load(spark, data_dir))
+    return windowed_metrics(joined, "view_ts", GROUP,
+                            [F.sum("viewtime").cast("long").alias("viewtime_sum")])
+
+
+def top_k_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ranks 1 to 10 of pages per gender in their newest window, with the rank, unsorted."""
+    newest = newest_window_per_key(join_views_users(*_load(spark, data_dir)), "exact")
+    ranked = top_k_per_group(newest, ["gender"], "viewtime_sum", defaults.TOP_K, "dense",
+                             rank_col="g_rank")
+    return ranked.select(*OUTPUT, "g_rank")

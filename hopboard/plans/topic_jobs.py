@@ -20,6 +20,7 @@ from hopboard.operators.records import (
     decoded_rows,
     encode_records,
     flatten_payload,
+    pack_record,
     qualify_columns,
     rejected_rows,
 )
@@ -185,3 +186,14 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "topic_sink")
     publish_per_trigger(lb.top_pages_per_trigger(spark, data_dir), registry, path)
     return spark.read.parquet(path).select(F.col("batch_id").cast("long"), "value")
+
+
+def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded user records with the record time and every payload field as a column."""
+    checked = _checked(spark, data_dir, USER_TOPIC, defaults.USERS_TOPIC)
+    return flatten_payload(checked.where(F.col("reason").isNull()), "timestamp", "event")
+
+
+def pack_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact leaderboard rows packed, fields in output order, into one struct column."""
+    return pack_record(lb.top_pages_exact(spark, data_dir), "record")
