@@ -55,10 +55,17 @@ def distinct_count(col: str, mode: str = "approx", rsd: float = defaults.APPROX_
 
 
 def view_metrics(viewtime: str = "viewtime", viewer: str = "pageviews_userid",
-                 distinct: str = "approx", rsd: float = defaults.APPROX_RSD) -> list[Column]:
-    """viewtime_sum (null when every input is null) and users_count."""
+                 distinct: str = "approx", rsd: float = defaults.APPROX_RSD,
+                 weight: str | None = None) -> list[Column]:
+    """viewtime_sum (null when every input is null) and users_count.
+
+    With ``weight``, each row stands for that many joined rows (see
+    ``interval_match_counts``): view time is multiplied by it, distinct
+    viewers are unaffected.
+    """
+    vt = F.col(viewtime) * F.col(weight) if weight else F.col(viewtime)
     return [
-        F.sum(viewtime).cast("long").alias("viewtime_sum"),
+        F.sum(vt).cast("long").alias("viewtime_sum"),
         distinct_count(viewer, distinct, rsd).cast("long").alias("users_count"),
     ]
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hopboard import defaults
 from hopboard.functions.timefns import ceil_minute, utc_day, utc_hour
-from hopboard.operators.joins import interval_join
+from hopboard.operators.joins import interval_join, interval_match_counts
 from hopboard.operators.ranking import (
     dense_rank_within,
     latest_per_key,
@@ -64,12 +64,44 @@ def join_views_users(views: DataFrame, users: DataFrame,
                          "view_ts", "user_ts", before, after, "left", bucket)
 
 
+def matched_views(views: DataFrame, users: DataFrame, match: str = "counts",
+                  before: timedelta = defaults.BAND_BEFORE,
+                  after: timedelta = defaults.BAND_AFTER,
+                  bucket: timedelta = defaults.JOIN_BUCKET) -> DataFrame:
+    """The join as the aggregates need it: views with a gender and a weight ``mult``.
+
+    ``match="counts"`` (default) counts each view's matching records per
+    gender instead of listing them (``interval_match_counts``), so the cost
+    stays linear when one user has many records within a band;
+    ``match="pairs"`` lists the pairs, each with weight 1. Both give the same
+    sums and distinct counts.
+    """
+    if match == "pairs":
+        return join_views_users(views, users, before, after, bucket).select(
+            "view_ts", "pageviews_userid", "pageid", "viewtime", "gender", F.lit(1).cast("long").alias("mult"))
+    if match != "counts":
+        raise ValueError(f"match must be counts or pairs, not {match!r}")
+    return interval_match_counts(view_side(views), user_side(users), "pageviews_userid", "users_userid",
+                                 "view_ts", "user_ts", "gender", before, after, bucket)
+
+
+def _weight(joined: DataFrame) -> str | None:
+    return "mult" if "mult" in joined.columns else None
+
+
+def _viewtime_sum(joined: DataFrame):
+    w = _weight(joined)
+    vt = F.col("viewtime") * F.col(w) if w else F.col("viewtime")
+    return F.sum(vt).cast("long").alias("viewtime_sum")
+
+
 def metrics_by_window(joined: DataFrame, distinct: str = "approx",
                       keys: list[str] | None = None,
                       size: timedelta = defaults.WINDOW,
                       slide: timedelta = defaults.SLIDE) -> DataFrame:
     """viewtime_sum and users_count per key and hopping window of the view time."""
-    return windowed_metrics(joined, "view_ts", keys or GROUP, view_metrics(distinct=distinct),
+    return windowed_metrics(joined, "view_ts", keys or GROUP,
+                            view_metrics(distinct=distinct, weight=_weight(joined)),
                             size, slide)
 
 
@@ -90,7 +122,8 @@ def newest_window_per_key(joined: DataFrame, distinct: str | None = "approx",
     step = defaults.micros(slide)
     us = F.unix_micros("view_ts")
     slot = ((us - F.pmod(us, F.lit(step))) / F.lit(step)).cast("long")
-    metrics = view_metrics(distinct=distinct) if distinct else view_metrics()[:1]
+    metrics = (view_metrics(distinct=distinct, weight=_weight(joined)) if distinct
+               else [_viewtime_sum(joined)])
     names = ["viewtime_sum", "users_count"][:len(metrics)]
     per_step = joined.groupBy(*keys, slot.alias("_slot")).agg(*metrics)
     latest = per_step.groupBy(*keys).agg(
@@ -140,12 +173,12 @@ def top_pages_plan(views: DataFrame, users: DataFrame, latest: str = "per_key",
         lo = F.timestamp_micros(F.lit(start))
         views = views.where(F.col("view_ts") >= lo)
         users = users.where(F.col("user_ts") >= lo - F.expr(defaults.interval_sql(defaults.BAND_BEFORE)))
-        metrics = metrics_by_window(join_views_users(views, users), distinct, size=size, slide=slide)
+        metrics = metrics_by_window(matched_views(views, users), distinct, size=size, slide=slide)
         end = F.timestamp_micros(F.lit(start + defaults.micros(size)))
         metrics = metrics.where(F.col("window_end") == end)
         board = leaderboard(metrics, k, ties)
     elif latest == "per_key":
-        newest = newest_window_per_key(join_views_users(views, users), distinct, size=size, slide=slide)
+        newest = newest_window_per_key(matched_views(views, users), distinct, size=size, slide=slide)
         board = top_k_per_group(newest, ["gender"], "viewtime_sum", k, ties, tiebreak=["pageid"])
     else:
         raise ValueError(f"latest must be per_key or global, not {latest!r}")
@@ -191,7 +224,7 @@ def per_trigger_plan(views: DataFrame, users: DataFrame, distinct: str = "approx
     A window belongs to the minute its end rounds up to; within a minute each
     (gender, page) keeps its newest window and each gender its top k.
     """
-    metrics = metrics_by_window(join_views_users(views, users), distinct)
+    metrics = metrics_by_window(matched_views(views, users), distinct)
     metrics = metrics.withColumn("trigger_minute", ceil_minute("window_end"))
     board = leaderboard(metrics, k, "dense", group=["trigger_minute"])
     return board.select("trigger_minute", *OUTPUT)
@@ -218,7 +251,7 @@ def hopping_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _metrics_job(spark: SparkSession, data_dir: str, distinct: str,
                  size: timedelta = defaults.WINDOW,
                  slide: timedelta = defaults.SLIDE) -> DataFrame:
-    joined = join_views_users(*_load(spark, data_dir))
+    joined = matched_views(*_load(spark, data_dir))
     return metrics_by_window(joined, distinct, size=size, slide=slide)
 
 
@@ -239,9 +272,9 @@ def tumbling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (gender, pageid, window) groups of the joined rows, with view time only."""
-    joined = join_views_users(*_load(spark, data_dir))
+    joined = matched_views(*_load(spark, data_dir))
     return windowed_metrics(joined, "view_ts", GROUP,
-                            [F.sum("viewtime").cast("long").alias("viewtime_sum")])
+                            [_viewtime_sum(joined)])
 
 
 def window_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,13 +285,13 @@ def window_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_window_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (gender, page)'s newest window with its metrics (exact viewers)."""
-    joined = join_views_users(*_load(spark, data_dir))
+    joined = matched_views(*_load(spark, data_dir))
     return newest_window_per_key(joined, "exact")
 
 
 def page_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of pages within each gender by view time in their newest window."""
-    latest = newest_window_per_key(join_views_users(*_load(spark, data_dir)), distinct=None)
+    latest = newest_window_per_key(matched_views(*_load(spark, data_dir)), distinct=None)
     return dense_rank_within(latest, ["gender"], "viewtime_sum").select(
         "gender", "pageid", "viewtime_sum", "g_rank"
     )
@@ -267,7 +300,7 @@ def page_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact leaderboard in published order, with each row's 1-based position."""
     views, users = _load(spark, data_dir)
-    newest = newest_window_per_key(join_views_users(views, users), "exact")
+    newest = newest_window_per_key(matched_views(views, users), "exact")
     board = top_k_per_group(newest, ["gender"], "viewtime_sum", defaults.TOP_K, "dense")
     board = cut_lineage(board.select(*OUTPUT), "sorted_leaderboard")
     return with_position(board).orderBy("position")
@@ -283,7 +316,7 @@ def window_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_users_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct viewers per gender and page over the whole joined history."""
-    joined = join_views_users(*_load(spark, data_dir))
+    joined = matched_views(*_load(spark, data_dir))
     return joined.groupBy(*GROUP).agg(
         F.approx_count_distinct("pageviews_userid", defaults.APPROX_RSD).cast("long").alias("users_count")
     )
@@ -302,14 +335,14 @@ def page_hopping_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_hopping_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gender and hopping window: total view time and exact distinct viewers, all pages."""
-    joined = join_views_users(*_load(spark, data_dir))
+    joined = matched_views(*_load(spark, data_dir))
     return metrics_by_window(joined, "exact", keys=["gender"])
 
 
 def daily_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and gender, the ten pages with most view time, exact viewers (dense ranks)."""
-    joined = join_views_users(*_load(spark, data_dir)).withColumn("day", utc_day("view_ts"))
-    daily = joined.groupBy("day", *GROUP).agg(*view_metrics(distinct="exact"))
+    joined = matched_views(*_load(spark, data_dir)).withColumn("day", utc_day("view_ts"))
+    daily = joined.groupBy("day", *GROUP).agg(*view_metrics(distinct="exact", weight="mult"))
     ranked = top_k_per_group(daily, ["day", "gender"], "viewtime_sum", defaults.TOP_K, "dense",
                              rank_col="g_rank")
     return ranked.select("day", "gender", "pageid", "viewtime_sum", "users_count", "g_rank")
@@ -326,21 +359,17 @@ def unmatched_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly quality report of the join: unmatched views, fan-out and conflicting genders.
 
-    Copies of a view (equal partition and offset) are first merged into one
-    row with a copy count, so per-view statistics come from one group and are
-    weighted back by the count.
+    Built on the counted join, so a view's matching records are counted per
+    gender rather than listed; copies of a view (equal rows) are merged and
+    weighted back by their number.
     """
     views, users = _load(spark, data_dir)
-    # Copies are equal rows, so grouping by every needed column merges exactly them.
-    unique = views.groupBy("partition", "offset", "view_ts", F.col("userid").alias("pageviews_userid")).agg(
-        F.count(F.lit(1)).alias("copies"))
-    pairs = interval_join(unique, user_side(users), "pageviews_userid", "users_userid",
-                          "view_ts", "user_ts", how="left")
-    # A set of one-field structs counts a null gender as a value of its own.
-    matched_gender = F.when(F.col("user_ts").isNotNull(), F.struct(F.col("gender")))
-    per_view = pairs.groupBy("partition", "offset", "view_ts", "copies").agg(
-        F.count("user_ts").alias("records"),
-        F.size(F.collect_set(matched_gender)).alias("genders"),
+    left = views.select("partition", "offset", "view_ts", F.col("userid").alias("pageviews_userid"))
+    counted = interval_match_counts(left, user_side(users), "pageviews_userid", "users_userid",
+                                    "view_ts", "user_ts", "gender", copies="copies", matched="matched")
+    per_view = counted.groupBy("partition", "offset", "view_ts", "copies").agg(
+        F.sum(F.when(F.col("matched"), F.col("mult") / F.col("copies")).otherwise(0)).cast("long").alias("records"),
+        F.count(F.when(F.col("matched"), 1)).alias("genders"),
     )
     c = F.col("copies")
     return per_view.groupBy(utc_hour("view_ts").alias("hour")).agg(
@@ -354,14 +383,14 @@ def join_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewtime_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed view time per gender, page and hopping window (null when every view time is null)."""
-    joined = join_views_users(*_load(spark, data_dir))
+    joined = matched_views(*_load(spark, data_dir))
     return windowed_metrics(joined, "view_ts", GROUP,
-                            [F.sum("viewtime").cast("long").alias("viewtime_sum")])
+                            [_viewtime_sum(joined)])
 
 
 def top_k_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ranks 1 to 10 of pages per gender in their newest window, with the rank, unsorted."""
-    newest = newest_window_per_key(join_views_users(*_load(spark, data_dir)), "exact")
+    newest = newest_window_per_key(matched_views(*_load(spark, data_dir)), "exact")
     ranked = top_k_per_group(newest, ["gender"], "viewtime_sum", defaults.TOP_K, "dense",
                              rank_col="g_rank")
     return ranked.select(*OUTPUT, "g_rank")

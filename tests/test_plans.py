@@ -24,8 +24,19 @@ def test_top_k_filter_becomes_group_limit(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in p
-    assert "SortMergeJoin" in p or "BroadcastHashJoin" in p
-    assert "_join_bucket" in p
+    # Views are matched to user records by counting in one shuffle, with no join of pairs.
+    assert p.count("Exchange hashpartitioning(_k") == 1
+    assert "Join" not in p
+
+
+def test_pair_join_is_keyed_by_user_and_bucket(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(lb.interval_left_join(spark, sf_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in p and "_join_bucket" in p
+    assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
 def test_newest_window_filter_reaches_the_scan(spark):
