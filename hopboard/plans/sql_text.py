@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state exactly.
+"""DuckDB SQL stating the result of the queries that plain SQL can state exactly.
 
 Each ``sql/<name>.sql`` file is DuckDB SQL over the tables registered as views
 under their own names (view_archive, user_archive, ...). The tests run it next
@@ -15,6 +15,6 @@ def names() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     """The SQL text of ``sql/<name>.sql``."""
     return resources.files("hopboard.plans").joinpath("sql", f"{name}.sql").read_text()

@@ -21,7 +21,7 @@ def at(seconds: float) -> dt.datetime:
     return BASE + dt.timedelta(seconds=seconds)
 
 
-def g1(spark):
+def join_case(spark):
     views = spark.createDataFrame([
         (at(100), "u1", "A", 5), (at(100), "u2", "A", 7), (at(100), "u3", "A", 11),
         (at(100), None, "A", 13), (at(100), "u4", "B", None), (at(100), "u5", "B", 17),
@@ -36,21 +36,21 @@ def g1(spark):
 
 
 def test_join_edges_fan_out_and_nulls(spark):
-    joined = lb.join_views_users(*g1(spark))
+    joined = lb.join_views_users(*join_case(spark))
     rows = sorted((r["pageviews_userid"] or "", r["gender"] or "") for r in joined.collect())
     assert rows == sorted([("u1", "FEMALE"), ("u1", "FEMALE"), ("u2", ""), ("u3", ""), ("", ""),
                            ("u4", "OTHER"), ("u5", "MALE"), ("u5", "FEMALE")])
 
 
 def test_join_with_small_buckets_gives_the_same_pairs(spark):
-    views, users = g1(spark)
+    views, users = join_case(spark)
     narrow = lb.join_views_users(views, users, bucket=dt.timedelta(seconds=40))
     unbucketed = lb.join_views_users(views, users, bucket=None)
     assert spark_rows(narrow) == spark_rows(lb.join_views_users(views, users)) == spark_rows(unbucketed)
 
 
 def test_windows_and_metrics(spark):
-    metrics = lb.metrics_by_window(lb.join_views_users(*g1(spark)), "exact")
+    metrics = lb.metrics_by_window(lb.join_views_users(*join_case(spark)), "exact")
     assert metrics.count() == 30
     starts = sorted({r[0] for r in metrics.select("window_start").collect()})
     assert starts == [at(s) for s in range(50, 101, 10)]
@@ -60,7 +60,7 @@ def test_windows_and_metrics(spark):
                          ("MALE", "B", 17, 1), ("FEMALE", "B", 17, 1)}
 
 
-def g2(spark):
+def window_case(spark):
     schema = "gender string, pageid string, window_end timestamp, viewtime_sum bigint, users_count bigint"
     return spark.createDataFrame([
         (None, "A", at(160), 1, 1), ("FEMALE", "A", at(110), 900, 1), ("FEMALE", "A", at(160), 5, 1),
@@ -69,19 +69,19 @@ def g2(spark):
 
 
 def test_newest_window_per_key_dense_ties(spark):
-    out = sort_leaderboard(lb.leaderboard(g2(spark), k=2, ties="dense")).select(*lb.OUTPUT).collect()
+    out = sort_leaderboard(lb.leaderboard(window_case(spark), k=2, ties="dense")).select(*lb.OUTPUT).collect()
     assert [(r["gender"], r["pageid"], r["viewtime_sum"]) for r in out] == [
         (None, "A", 1), ("FEMALE", "B", 50), ("FEMALE", "C", 50), ("FEMALE", "A", 5)]
 
 
 def test_single_newest_window_first_ties(spark):
-    out = rank_closed_windows(g2(spark), k=2, ties="first", latest="global").collect()
+    out = rank_closed_windows(window_case(spark), k=2, ties="first", latest="global").collect()
     assert [(r["gender"], r["pageid"], r["viewtime_sum"]) for r in out] == [
         (None, "A", 1), ("FEMALE", "C", 50), ("FEMALE", "A", 5)]
 
 
 def test_newest_window_only(spark):
-    assert newest_window_only(g2(spark)).count() == 4
+    assert newest_window_only(window_case(spark)).count() == 4
 
 
 def test_case_and_space_variants_stay_distinct(spark):

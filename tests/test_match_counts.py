@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from hopboard.operators.joins import interval_match_counts
-from tests.test_golden import USERS, VIEWS, at
+from tests.test_cases import USERS, VIEWS, at
 
 
 def _brute(views, users, before=20.0, after=20.0):

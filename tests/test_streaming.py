@@ -11,7 +11,7 @@ from hopboard.sources.topics import ENVELOPE, stream_topic_files
 from hopboard.streaming import jobs
 from hopboard.streaming.event_time import POLICY_KEY, watermark_policy
 from tests.compare import spark_rows
-from tests.test_golden import USERS, VIEWS, at, g1
+from tests.test_cases import USERS, VIEWS, at, join_case
 
 STEPS = [
     ([(100, "u1", "A")], [(100, "u1", "F")]),
@@ -91,7 +91,7 @@ def test_closed_windows_under_max(spark, work):
 
 
 def test_stream_equals_batch(spark, work):
-    views, users = g1(spark)
+    views, users = join_case(spark)
     views.write.parquet(f"{work}/views/a")
     users.write.parquet(f"{work}/users/a")
     spark.createDataFrame([(at(10_000), None, None, None)], VIEWS).write.parquet(f"{work}/views/b")
