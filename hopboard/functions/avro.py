@@ -168,6 +168,8 @@ def reader_for(schema: Any, names: dict[str, Any] | None = None) -> Reader:
     schema = _resolve(schema, names)
     if isinstance(schema, str):
         return _PRIMITIVE_READERS[schema]
+    if isinstance(schema, dict) and schema.get("type") == "_skip":
+        return _skip_string
     if isinstance(schema, list):
         branches = [reader_for(s, names) for s in schema]
 
@@ -238,14 +240,46 @@ def projector_for(reader_schema: Any, names: dict[str, Any] | None = None) -> Ca
     return lambda v: v
 
 
-def record_decoder(writer: Any, reader: Any) -> Callable[[bytes], Any]:
+def _skip_string(b: bytes, p: int) -> tuple[None, int]:
+    n, p = _read_len(b, p)
+    return None, p + n
+
+
+def _skipping(schema: Any, names: dict[str, Any]) -> Any:
+    """``schema`` with strings and bytes marked to be stepped over instead of decoded."""
+    s = _resolve(schema, names)
+    if s in ("string", "bytes"):
+        return {"type": "_skip"}
+    if isinstance(s, list):
+        return [_skipping(x, names) for x in s]
+    if isinstance(s, dict) and s.get("type") == "record":
+        return {**s, "name": f"_skip_{s.get('name', '')}",
+                "fields": [{**f, "type": _skipping(f["type"], names)} for f in s["fields"]]}
+    if isinstance(s, dict) and s.get("type") == "array":
+        return {**s, "items": _skipping(s["items"], names)}
+    if isinstance(s, dict) and s.get("type") == "map":
+        return {**s, "values": _skipping(s["values"], names)}
+    return s
+
+
+def record_decoder(writer: Any, reader: Any, fields: list[str] | None = None) -> Callable[[bytes], Any]:
     """Decode one whole body written with ``writer`` into the ``reader`` shape.
 
-    Raises AvroDecodeError (or a UTF-8 error) unless the bytes are exactly one
-    complete record.
+    With ``fields``, only those top-level fields are built; the others are
+    still read through (so the whole body is checked) but their strings are
+    stepped over, not decoded. Raises AvroDecodeError (or a UTF-8 error)
+    unless the bytes are exactly one complete record.
     """
-    read = reader_for(parse(writer))
-    project = projector_for(parse(reader))
+    w = parse(writer)
+    r = parse(reader)
+    if fields is not None:
+        names: dict[str, Any] = {}
+        _collect_names(w, names)
+        w = {**w, "fields": [f if f["name"] in fields else {**f, "type": _skipping(f["type"], names)}
+                             for f in w["fields"]]}
+        r = {**r, "fields": [f for f in r["fields"] if f["name"] in fields]}
+    read = reader_for(w)
+    project = projector_for(r)
 
     def decode(body: bytes) -> Any:
         value, end = read(body, 0)

@@ -48,10 +48,10 @@ def registry_of(spark: SparkSession, data_dir: str) -> Registry:
 
 
 def _checked(spark: SparkSession, data_dir: str, table: str, topic: str,
-             registry: Registry | None = None) -> DataFrame:
+             registry: Registry | None = None, fields: list[str] | None = None) -> DataFrame:
     registry = registry or registry_of(spark, data_dir)
     env = read_table(spark, data_dir, table)
-    return decode_topic(env, registry, topic, keep=["topic", *ENVELOPE_ID])
+    return decode_topic(env, registry, topic, keep=["topic", *ENVELOPE_ID], fields=fields)
 
 
 def decode_with_quarantine(checked: DataFrame, fields: list[str], out_dir: str) -> DataFrame:
@@ -86,16 +86,16 @@ def decode_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes of either topic that do not decode, with the first reason that applies."""
     registry = registry_of(spark, data_dir)
-    pv = _checked(spark, data_dir, PAGEVIEW_TOPIC, defaults.PAGEVIEWS_TOPIC, registry)
-    us = _checked(spark, data_dir, USER_TOPIC, defaults.USERS_TOPIC, registry)
+    pv = _checked(spark, data_dir, PAGEVIEW_TOPIC, defaults.PAGEVIEWS_TOPIC, registry, fields=[])
+    us = _checked(spark, data_dir, USER_TOPIC, defaults.USERS_TOPIC, registry, fields=[])
     return rejected_rows(pv).unionByName(rejected_rows(us))
 
 
 def schema_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and framed schema id: records, decoded records and registry version."""
     registry = registry_of(spark, data_dir)
-    pv = _checked(spark, data_dir, PAGEVIEW_TOPIC, defaults.PAGEVIEWS_TOPIC, registry)
-    us = _checked(spark, data_dir, USER_TOPIC, defaults.USERS_TOPIC, registry)
+    pv = _checked(spark, data_dir, PAGEVIEW_TOPIC, defaults.PAGEVIEWS_TOPIC, registry, fields=[])
+    us = _checked(spark, data_dir, USER_TOPIC, defaults.USERS_TOPIC, registry, fields=[])
     cols = ["topic", "schema_id", "reason"]
     return schema_usage(pv.select(*cols).unionByName(us.select(*cols)), registry)
 
@@ -126,10 +126,11 @@ def qualify_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Decoded page views and user records of the topics, in the shape of the landed tables."""
     registry = registry_of(spark, data_dir)
-    pv = decoded_rows(_checked(spark, data_dir, PAGEVIEW_TOPIC, defaults.PAGEVIEWS_TOPIC, registry),
-                      ["userid", "pageid", "viewtime"])
-    us = decoded_rows(_checked(spark, data_dir, USER_TOPIC, defaults.USERS_TOPIC, registry),
-                      ["userid", "gender"])
+    pv_fields, us_fields = ["userid", "pageid", "viewtime"], ["userid", "gender"]
+    pv = decoded_rows(_checked(spark, data_dir, PAGEVIEW_TOPIC, defaults.PAGEVIEWS_TOPIC, registry, pv_fields),
+                      pv_fields)
+    us = decoded_rows(_checked(spark, data_dir, USER_TOPIC, defaults.USERS_TOPIC, registry, us_fields),
+                      us_fields)
     return (pv.select(F.col("timestamp").alias("view_ts"), "userid", "pageid", "viewtime"),
             us.select(F.col("timestamp").alias("user_ts"), "userid", "gender"))
 

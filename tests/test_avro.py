@@ -99,3 +99,24 @@ def test_spark_and_arrow_types(registry):
                                 "interests:array<string>,contactinfo:struct<phone:string,city:string,"
                                 "zipcode:string>>")
     assert str(avro.arrow_type(T.ArrayType(T.StringType()))) == "list<item: string>"
+
+
+def test_field_subset_skips_but_still_checks(registry):
+    schema = registry.by_id[27].schema
+    full = avro.record_decoder(schema, schema)
+    some = avro.record_decoder(schema, schema, ["viewtime", "pageid"])
+    body = b"\x0e" + b"\x02\x04u1" + b"\x02\x04pA" + b"\x02\x06abc"
+    assert full(body) == {"viewtime": 7, "userid": "u1", "pageid": "pA", "agent": "abc"}
+    assert some(body) == {"viewtime": 7, "pageid": "pA"}
+    with pytest.raises(ValueError):
+        some(body[:-1])
+    with pytest.raises(ValueError):
+        some(body + b"\x00")
+
+
+def test_field_subset_of_nested_writer(registry):
+    v2 = registry.latest("users-value").schema
+    dec = avro.record_decoder(v2, v2, ["userid"])
+    body = b"\x02" + b"\x02\x04u1" + b"\x00" + b"\x00" + b"\x02\x04\x02a\x02b\x00" + b"\x02\x00\x02\x02c\x00"
+    assert dec(body) == {"userid": "u1"}
+    assert avro.record_decoder(v2, v2)(body)["interests"] == ["a", "b"]
