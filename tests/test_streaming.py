@@ -163,3 +163,16 @@ def test_late_rows_are_dropped_behind_the_watermark(spark, work):
         jobs.start_to_table(jobs.drop_late(read(), "ts", ["partition", "offset"]), out, ck).awaitTermination()
     kept = sorted(r["offset"] for r in spark.read.parquet(out).collect())
     assert kept == [0, 1, 3]
+
+
+def test_publisher_replay_replaces_its_batch(spark, work):
+    from hopboard.plans.topic_jobs import registry_of
+    from tests.compare import sf_dir
+    from tests.test_cases import window_case
+    publish = jobs.leaderboard_publisher(registry_of(spark, sf_dir("sf0.001")), sink_path=f"{work}/sink", k=2)
+    batch = window_case(spark)
+    publish(batch, 7)
+    publish(batch, 7)
+    publish(batch.where("pageid = 'A'"), 8)
+    rows = spark.read.parquet(f"{work}/sink").groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["count"] for r in rows} == {7: 4, 8: 2}
