@@ -109,3 +109,10 @@ def test_daily_boundaries_are_utc(spark):
     from hopboard.functions.timefns import utc_day
     days = sorted(r[0] for r in joined.select(utc_day("view_ts")).collect())
     assert [str(d) for d in days] == ["2026-03-01", "2026-03-02"]
+
+
+def test_command_line_runs_a_job(spark, work):
+    from hopboard.__main__ import main
+    from tests.compare import sf_dir
+    main(["top_pages_exact", sf_dir("sf0.001"), f"{work}/out"])
+    assert spark.read.parquet(f"{work}/out").count() == lb.top_pages_exact(spark, sf_dir("sf0.001")).count()
