@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,8 +76,4 @@ def _normalise(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
 
 
-def columns_of(df: DataFrame) -> list[str]:
-    return list(df.columns)
-
-
-__all__ = ["spark_rows", "duck_rows", "sf_dir", "data_root", "pd"]
+__all__ = ["spark_rows", "duck_rows", "sf_dir", "data_root"]

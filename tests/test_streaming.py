@@ -1,6 +1,5 @@
 """Streams: watermarks and late rows step by step, both policies; restarts; stream equals batch."""
 
-import datetime as dt
 import os
 
 import pytest
