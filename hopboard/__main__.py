@@ -36,6 +36,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "flatten_users": topic_jobs.flatten_users, "qualify_pageviews": topic_jobs.qualify_pageviews,
         "pack_leaderboard": topic_jobs.pack_leaderboard,
         "topic_offset_ranges": topic_jobs.topic_offset_ranges, "late_records": topic_jobs.late_records,
+        "retried_records": topic_jobs.retried_records_job,
         "encode_topic": topic_jobs.encode_topic, "encode_pageviews": topic_jobs.encode_pageviews,
         "topic_sink": topic_jobs.topic_sink, "top_pages_from_topics": topic_jobs.top_pages_from_topics,
         "topic_source": stream_runs.topic_source, "stream_decode_topics": stream_runs.stream_decode_topics,

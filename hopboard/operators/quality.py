@@ -61,3 +61,21 @@ def schema_usage(checked: DataFrame, registry: Registry) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("decoded"),
     ).select("topic", "schema_id", version.cast("int").alias("version"), "records", "decoded")
+
+
+def retried_records(envelopes: DataFrame) -> DataFrame:
+    """Envelopes that repeat the previous offset's key, value and timestamp: producer retries.
+
+    Each record is matched with the record at the next offset of its topic
+    partition by an equality join on (topic, partition, offset + 1), so no
+    task needs a partition's records in order. Null keys or values compare
+    equal to null (a repeated tombstone is a retry too).
+    """
+    cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    cur = envelopes.select(*cols)
+    prev = envelopes.select(*[F.col(c).alias(f"_p_{c}") for c in cols])
+    cond = ((cur["topic"] == prev["_p_topic"]) & (cur["partition"] == prev["_p_partition"])
+            & (cur["offset"] == prev["_p_offset"] + 1)
+            & cur["key"].eqNullSafe(prev["_p_key"]) & cur["value"].eqNullSafe(prev["_p_value"])
+            & (cur["timestamp"] == prev["_p_timestamp"]))
+    return cur.join(prev, cond, "left_semi").select("topic", "partition", "offset", "timestamp")

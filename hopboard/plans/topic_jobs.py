@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hopboard import defaults
 from hopboard.functions.timefns import epoch_minutes
-from hopboard.operators.quality import late_arrivals, offset_ranges, schema_usage
+from hopboard.operators.quality import late_arrivals, offset_ranges, retried_records, schema_usage
 from hopboard.operators.records import (
     decode_topic,
     decoded_rows,
@@ -198,3 +198,11 @@ def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact leaderboard rows packed, fields in output order, into one struct column."""
     return pack_record(lb.top_pages_exact(spark, data_dir), "record")
+
+
+def retried_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer retries in both topics: records equal to the one at the previous offset."""
+    cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    env = (read_table(spark, data_dir, PAGEVIEW_TOPIC).select(*cols)
+           .unionByName(read_table(spark, data_dir, USER_TOPIC).select(*cols)))
+    return retried_records(env)
