@@ -178,7 +178,7 @@ def publish_per_trigger(board: DataFrame, registry: Registry, path: str) -> None
     """
     encoded = encode_leaderboard(
         board.withColumn("batch_id", epoch_minutes("trigger_minute")), registry, keep=["batch_id"])
-    write_batches(encoded.repartition("batch_id"), path)
+    write_batches(encoded, path)
 
 
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
