@@ -175,3 +175,31 @@ def test_publisher_replay_replaces_its_batch(spark, work):
     publish(batch.where("pageid = 'A'"), 8)
     rows = spark.read.parquet(f"{work}/sink").groupBy("batch_id").count().collect()
     assert {r["batch_id"]: r["count"] for r in rows} == {7: 4, 8: 2}
+
+
+def test_stream_equals_batch_over_several_micro_batches(spark, work):
+    from tests.compare import sf_dir
+    d = sf_dir("sf0.001")
+    views = lb.page_views(spark, d).select("view_ts", "userid", "pageid", "viewtime")
+    users = lb.user_records(spark, d).select("user_ts", "userid", "gender")
+    lo, hi = views.agg(F.min(F.unix_micros("view_ts")), F.max(F.unix_micros("view_ts"))).first()
+    step = (hi - lo) // 3 + 1
+    # Three files per input, cut at the same times, so no row is behind the watermark of an earlier batch.
+    # Files are read oldest first, so user records outside the views' span join the first and last cut.
+    for i in range(3):
+        a = F.lit(lo + i * step if i > 0 else -(2**62))
+        b = F.lit(lo + (i + 1) * step if i < 2 else 2**62)
+        views.where((F.unix_micros("view_ts") >= a) & (F.unix_micros("view_ts") < b)).write.parquet(f"{work}/v/{i}")
+        users.where((F.unix_micros("user_ts") >= a) & (F.unix_micros("user_ts") < b)).write.parquet(f"{work}/u/{i}")
+    spark.createDataFrame([(at(10**8), None, None, None)], VIEWS).write.parquet(f"{work}/v/z")
+
+    def read(side, schema):
+        return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", "1").parquet(f"{work}/{side}"))
+    q = jobs.start_to_table(jobs.closed_window_stream(read("v", views.schema), read("u", users.schema), "exact"),
+                            f"{work}/out", f"{work}/ck")
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 3
+    got = spark.read.parquet(f"{work}/out")
+    want = lb.metrics_by_window(lb.join_views_users(views, users), "exact")
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
