@@ -58,3 +58,19 @@ def test_copies_and_matched_flag(spark):
                                 "userid", "uid", "view_ts", "user_ts", "gender", copies="copies", matched="matched")
     got = sorted(((r["userid"], r["gender"], r["mult"], r["copies"], r["matched"]) for r in out.collect()), key=repr)
     assert got == sorted([("u1", None, 6, 3, True), ("u1", "F", 3, 3, True), ("u9", None, 1, 1, False)], key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_counts_equal_pairs_on_tables(spark, folder):
+    from pyspark.sql import functions as F
+
+    from hopboard.plans import leaderboard as lb
+    from tests.compare import sf_dir, spark_rows
+    views, users = lb._load(spark, sf_dir(folder))
+    keys = ["view_ts", "pageviews_userid", "pageid", "viewtime", "gender"]
+
+    def summed(match):
+        return lb.matched_views(views, users, match=match).groupBy(*keys).agg(F.sum("mult").alias("mult"))
+    assert spark_rows(summed("counts")) == spark_rows(summed("pairs"))
+    exact = lb.newest_window_per_key(lb.matched_views(views, users, match="counts"), "exact")
+    assert spark_rows(exact) == spark_rows(lb.newest_window_per_key(lb.matched_views(views, users, match="pairs"), "exact"))
