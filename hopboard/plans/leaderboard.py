@@ -377,21 +377,37 @@ def unmatched_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_join(left, right, "userid", "users_userid", "view_ts", "user_ts", how="anti")
 
 
-def join_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly quality report of the join: unmatched views, fan-out and conflicting genders.
+def coverage_per_view(views: DataFrame, users: DataFrame, match: str = "auto") -> DataFrame:
+    """Per view (copies merged and counted): matching records and distinct genders among them.
 
-    Built on the counted join, so a view's matching records are counted per
-    gender rather than listed; copies of a view (equal rows) are merged and
-    weighted back by their number.
+    Listed pairs or counted partners, chosen as in ``matched_views``.
     """
-    views, users = _load(spark, data_dir)
+    if match == "auto":
+        match = "pairs" if records_per_bucket(users) <= defaults.PAIR_FANOUT_LIMIT else "counts"
     left = views.select("partition", "offset", "view_ts", F.col("userid").alias("pageviews_userid"))
+    if match == "pairs":
+        # Copies are equal rows, so grouping by every needed column merges exactly them.
+        unique = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias("copies"))
+        pairs = interval_join(unique, user_side(users), "pageviews_userid", "users_userid",
+                              "view_ts", "user_ts", how="left")
+        # A set of one-field structs counts a null gender as a value of its own.
+        matched_gender = F.when(F.col("user_ts").isNotNull(), F.struct(F.col("gender")))
+        return pairs.groupBy("partition", "offset", "view_ts", "copies").agg(
+            F.count("user_ts").alias("records"), F.size(F.collect_set(matched_gender)).alias("genders"))
     counted = interval_match_counts(left, user_side(users), "pageviews_userid", "users_userid",
                                     "view_ts", "user_ts", "gender", copies="copies", matched="matched")
-    per_view = counted.groupBy("partition", "offset", "view_ts", "copies").agg(
+    return counted.groupBy("partition", "offset", "view_ts", "copies").agg(
         F.sum(F.when(F.col("matched"), F.col("mult") / F.col("copies")).otherwise(0)).cast("long").alias("records"),
         F.count(F.when(F.col("matched"), 1)).alias("genders"),
     )
+
+
+def join_coverage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly quality report of the join: unmatched views, fan-out and conflicting genders.
+
+    Copies of a view (equal rows) are merged and weighted back by their number.
+    """
+    per_view = coverage_per_view(*_load(spark, data_dir))
     c = F.col("copies")
     return per_view.groupBy(utc_hour("view_ts").alias("hour")).agg(
         F.sum(c).cast("long").alias("views"),

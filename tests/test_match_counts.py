@@ -74,3 +74,12 @@ def test_counts_equal_pairs_on_tables(spark, folder):
     assert spark_rows(summed("counts")) == spark_rows(summed("pairs"))
     exact = lb.newest_window_per_key(lb.matched_views(views, users, match="counts"), "exact")
     assert spark_rows(exact) == spark_rows(lb.newest_window_per_key(lb.matched_views(views, users, match="pairs"), "exact"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coverage_counts_equal_pairs(spark, folder):
+    from hopboard.plans import leaderboard as lb
+    from tests.compare import sf_dir, spark_rows
+    views, users = lb._load(spark, sf_dir(folder))
+    assert spark_rows(lb.coverage_per_view(views, users, "counts")) == spark_rows(
+        lb.coverage_per_view(views, users, "pairs"))
