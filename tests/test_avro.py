@@ -41,6 +41,7 @@ def test_varint_extremes(spark):
 
 
 def _random_users(n, seed=7):
+    # Made-up user records (random strings, extreme longs) for round trips only.
     rnd = random.Random(seed)
     alphabet = "abcXYZ é漢字😀 -_"
 
@@ -77,6 +78,7 @@ def test_old_writer_schema_fills_missing_fields(registry):
                    "interests": None, "contactinfo": None}
 
 
+# Deliberately corrupted bodies, made up for the test.
 @pytest.mark.parametrize("body", [
     b"",                      # nothing at all
     b"\x02\x02\x04u",         # string cut short

@@ -22,6 +22,7 @@ def at(seconds: float) -> dt.datetime:
 
 
 def join_case(spark):
+    """Made-up views and user records at the edges of the +-20 s band."""
     views = spark.createDataFrame([
         (at(100), "u1", "A", 5), (at(100), "u2", "A", 7), (at(100), "u3", "A", 11),
         (at(100), None, "A", 13), (at(100), "u4", "B", None), (at(100), "u5", "B", 17),

@@ -24,6 +24,7 @@ def _brute(views, users, before=20.0, after=20.0):
 
 
 def _rows(seed, n_views=300, n_users=120):
+    # Made-up views and user records with nulls, repeats and times on bucket and band edges.
     rnd = random.Random(seed)
     ids = ["u1", "u2", "u3", None]
     genders = ["FEMALE", "MALE", None, "female"]
