@@ -203,3 +203,17 @@ def test_stream_equals_batch_over_several_micro_batches(spark, work):
     got = spark.read.parquet(f"{work}/out")
     want = lb.metrics_by_window(lb.join_views_users(views, users), "exact")
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+
+
+def test_publisher_single_newest_window_reading(spark, work):
+    from hopboard.functions import avro
+    from hopboard.plans.topic_jobs import registry_of
+    from tests.compare import sf_dir
+    from tests.test_cases import window_case
+    registry = registry_of(spark, sf_dir("sf0.001"))
+    publish = jobs.leaderboard_publisher(registry, sink_path=f"{work}/sink", k=2, ties="first", latest="global")
+    publish(window_case(spark), 1)
+    schema = registry.latest("top_pages-value").schema
+    decode = avro.record_decoder(schema, schema)
+    got = {tuple(decode(bytes(r["value"])[5:]).values())[:3] for r in spark.read.parquet(f"{work}/sink").collect()}
+    assert got == {(None, "A", 1), ("FEMALE", "C", 50), ("FEMALE", "A", 5)}
