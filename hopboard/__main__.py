@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    spark-submit --py-files hopboard.zip -m hopboard top_pages s3://lake/clickstream s3://lake/out/top_pages
+    spark-submit --py-files hopboard.zip hopboard/__main__.py top_pages s3://lake/clickstream s3://lake/out/top_pages
 
 The job names are those of ``jobs()``; the session's settings (time zone,
 ``spark.checkpoint.dir``, shuffle sizing) come from spark-submit.
