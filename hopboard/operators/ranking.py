@@ -71,9 +71,35 @@ def top_k_per_group(df: DataFrame, group: list[str], score: str, k: int = 10,
 
 def dense_rank_within(df: DataFrame, group: list[str], score: str,
                       name: str = "g_rank") -> DataFrame:
-    """dense_rank() by ``score`` descending, nulls last, with no cut-off."""
-    w = Window.partitionBy(*group).orderBy(*score_order(score))
-    return df.withColumn(name, F.dense_rank().over(w))
+    """dense_rank() by ``score`` (a long) descending, nulls last, with no cut-off.
+
+    Without a cut-off every row of a group would meet in one window task, so
+    the rank is computed in pieces: distinct scores are cut into
+    order-preserving magnitude buckets (eight per power of two, signed), ranked
+    within (group, bucket), and shifted by the number of distinct scores in
+    higher buckets, taken from a table of at most ~1,000 rows per group.
+    Nulls rank after every score of their group.
+    """
+    s = F.col("_s").cast("double")
+    bucket = (F.signum(s) * F.floor(F.log2(F.abs(s) + F.lit(1.0)) * F.lit(8.0))).cast("int")
+    gs = [f"_g_{g}" for g in group]
+    values = (df.where(F.col(score).isNotNull())
+              .select(*[F.col(g).alias(c) for g, c in zip(group, gs)], F.col(score).alias("_s"))
+              .distinct().withColumn("_rb", bucket))
+    local = values.withColumn("_local", F.dense_rank().over(Window.partitionBy(*gs, "_rb").orderBy(F.col("_s").desc())))
+    sizes = local.groupBy(*gs, "_rb").agg(F.max("_local").alias("_n"))
+    higher = Window.partitionBy(*gs).orderBy(F.col("_rb").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = sizes.select(*[F.col(c).alias(f"_a{c}") for c in gs], F.col("_rb").alias("_arb"),
+                         F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    ranks = local.join(above, [F.col(c).eqNullSafe(F.col(f"_a{c}")) for c in gs] + [F.col("_rb") == F.col("_arb")]) \
+        .select(*gs, "_s", (F.col("_above") + F.col("_local")).alias("_r"))
+    totals = sizes.groupBy(*gs).agg(F.sum("_n").alias("_t")).select(
+        *[F.col(c).alias(f"_t{c}") for c in gs], "_t")
+    keyed = df.join(ranks, [F.col(g).eqNullSafe(F.col(c)) for g, c in zip(group, gs)]
+                    + [F.col(score) == F.col("_s")], "left")
+    keyed = keyed.join(totals, [F.col(g).eqNullSafe(F.col(f"_t{c}")) for g, c in zip(group, gs)], "left")
+    rank = F.when(F.col(score).isNull(), F.coalesce(F.col("_t"), F.lit(0)) + 1).otherwise(F.col("_r"))
+    return keyed.select(*df.columns, rank.cast("int").alias(name))
 
 
 def leaderboard_order(group: str = "gender", score: str = "viewtime_sum",

@@ -117,3 +117,20 @@ def test_command_line_runs_a_job(spark, work):
     from tests.compare import sf_dir
     main(["top_pages_exact", sf_dir("sf0.001"), f"{work}/out"])
     assert spark.read.parquet(f"{work}/out").count() == lb.top_pages_exact(spark, sf_dir("sf0.001")).count()
+
+
+def test_split_dense_rank_equals_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from hopboard.operators.ranking import dense_rank_within
+    rnd = random.Random(5)
+    # Made-up scores: negatives, zero, nulls, ties, huge values, and a null group.
+    values = [None, 0, -1, 1, 2, 3, 7, 8, 9, 100, 101, 6045100000, -6045100000, 2**62, -(2**62)]
+    rows = [(rnd.choice(["F", "M", None]), f"p{i}", rnd.choice(values + [rnd.randint(-10**6, 10**6)]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "gender string, pageid string, viewtime_sum bigint")
+    plain = df.withColumn("g_rank", F.dense_rank().over(
+        Window.partitionBy("gender").orderBy(F.col("viewtime_sum").desc_nulls_last())))
+    assert spark_rows(dense_rank_within(df, ["gender"], "viewtime_sum")) == spark_rows(plain)
