@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 def recency_rank(df: DataFrame, keys: list[str], order: str = "window_end",
                  name: str = "w_rank") -> DataFrame:
-    """rank() of each row within ``keys`` by ``order`` descending: 1 is the newest."""
+    """rank() of each row within ``keys`` by ``order`` descending: 1 is the newest.
+
+    One key's windows meet in one window task; their number is bounded by the
+    time span over the slide (about 60,000 a week), not by the data volume,
+    and a single sorted window is cheaper than splitting them (see
+    ``split_dense_rank``, which could take ``day_bucket``).
+    """
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn(name, F.rank().over(w))
 
@@ -69,23 +75,31 @@ def top_k_per_group(df: DataFrame, group: list[str], score: str, k: int = 10,
     return kept if rank_col else kept.drop(name)
 
 
-def dense_rank_within(df: DataFrame, group: list[str], score: str,
-                      name: str = "g_rank") -> DataFrame:
-    """dense_rank() by ``score`` (a long) descending, nulls last, with no cut-off.
+def magnitude_bucket(col: Column) -> Column:
+    """Order-preserving bucket of a number: eight per power of two, signed."""
+    x = col.cast("double")
+    return (F.signum(x) * F.floor(F.log2(F.abs(x) + F.lit(1.0)) * F.lit(8.0))).cast("int")
+
+
+def day_bucket(col: Column) -> Column:
+    """Order-preserving bucket of a timestamp: its UTC day."""
+    return F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int")
+
+
+def split_dense_rank(df: DataFrame, group: list[str], score: str, bucket=magnitude_bucket,
+                     name: str = "g_rank") -> DataFrame:
+    """dense_rank() by ``score`` descending, nulls last, computed in pieces.
 
     Without a cut-off every row of a group would meet in one window task, so
-    the rank is computed in pieces: distinct scores are cut into
-    order-preserving magnitude buckets (eight per power of two, signed), ranked
-    within (group, bucket), and shifted by the number of distinct scores in
-    higher buckets, taken from a table of at most ~1,000 rows per group.
+    distinct scores are cut by ``bucket`` (any order-preserving function to
+    an int), ranked within (group, bucket), and shifted by the number of
+    distinct scores in higher buckets, read from a small table of bucket sizes.
     Nulls rank after every score of their group.
     """
-    s = F.col("_s").cast("double")
-    bucket = (F.signum(s) * F.floor(F.log2(F.abs(s) + F.lit(1.0)) * F.lit(8.0))).cast("int")
     gs = [f"_g_{g}" for g in group]
     values = (df.where(F.col(score).isNotNull())
               .select(*[F.col(g).alias(c) for g, c in zip(group, gs)], F.col(score).alias("_s"))
-              .distinct().withColumn("_rb", bucket))
+              .distinct().withColumn("_rb", bucket(F.col("_s"))))
     local = values.withColumn("_local", F.dense_rank().over(Window.partitionBy(*gs, "_rb").orderBy(F.col("_s").desc())))
     sizes = local.groupBy(*gs, "_rb").agg(F.max("_local").alias("_n"))
     higher = Window.partitionBy(*gs).orderBy(F.col("_rb").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -102,6 +116,16 @@ def dense_rank_within(df: DataFrame, group: list[str], score: str,
     return keyed.select(*df.columns, rank.cast("int").alias(name))
 
 
+def dense_rank_within(df: DataFrame, group: list[str], score: str,
+                      name: str = "g_rank") -> DataFrame:
+    """dense_rank() by a numeric ``score`` descending, nulls last, with no cut-off.
+
+    Split by magnitude buckets (at most ~1,000 per group), so a group's rows
+    never meet in one window task.
+    """
+    return split_dense_rank(df, group, score, magnitude_bucket, name)
+
+
 def leaderboard_order(group: str = "gender", score: str = "viewtime_sum",
                       tiebreak: str = "pageid") -> list[Column]:
     """Published order: group ascending nulls first, score descending nulls last, tiebreak."""

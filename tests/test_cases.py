@@ -134,3 +134,11 @@ def test_split_dense_rank_equals_plain_window(spark):
     plain = df.withColumn("g_rank", F.dense_rank().over(
         Window.partitionBy("gender").orderBy(F.col("viewtime_sum").desc_nulls_last())))
     assert spark_rows(dense_rank_within(df, ["gender"], "viewtime_sum")) == spark_rows(plain)
+
+
+def test_split_rank_by_day_equals_recency_rank(spark):
+    from hopboard.operators.ranking import day_bucket, recency_rank, split_dense_rank
+    rows = [("F", "A", at(t)) for t in (10, 70, 86_400 * 2 + 5, 86_400 * 9)] + [(None, "A", at(10)), ("F", "B", at(86_400))]
+    df = spark.createDataFrame(rows, "gender string, pageid string, window_end timestamp")
+    assert spark_rows(split_dense_rank(df, ["gender", "pageid"], "window_end", day_bucket, "w_rank")) == \
+        spark_rows(recency_rank(df, ["gender", "pageid"]))
