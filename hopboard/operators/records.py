@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from hopboard.functions import avro
 from hopboard.functions.avro_columns import frame_schema_id, framed, record_body
+from hopboard.session import ship_package
 from hopboard.sources.registry import Registry, subject_for
 
 REASONS = ("null_value", "no_frame", "unknown_schema", "wrong_subject", "bad_body")
@@ -93,6 +94,7 @@ def decode_topic(envelopes: DataFrame, registry: Registry, topic: str,
             ]
             yield pa.RecordBatch.from_arrays(cols, names=out_schema.names)
 
+    ship_package(envelopes.sparkSession)
     return checked.mapInArrow(decode_batches, out_schema)
 
 
