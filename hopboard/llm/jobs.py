@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopboard.llm import mixing, near_copies, packing, personal_data, urls
+from hopboard.llm import (hamming, lines, mixing, near_copies, neighbours, packing, passages, personal_data,
+                          toxicity, urls)
 from hopboard.sources.tables import read_table
 
 #: Host, path and action of the site's URL rules.
@@ -69,3 +70,39 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_copies.near_copy_groups(read_table(spark, data_dir, "documents"), width=3, percent=85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                          (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the ids is held out, and its labels are never learnt from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that a document shares with others, where they lie, and the first document that has them."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "start", "end", F.col("first_id").alias("first_doc_id"))
+
+
+def nearest_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th vector, the ten others whose components' signs differ in the fewest places."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codes = vectors.select("vec_id", hamming.sign_code("embedding").alias("code"))
+    return hamming.nearest_codes(codes, 50, 10, "vec_id").withColumnRenamed("id", "vec_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th vector, the twenty others with the largest inner product."""
+    return neighbours.nearest_vectors(read_table(spark, data_dir, "embeddings"), 20, 20).withColumnRenamed(
+        "id", "vec_id")
+
+
+def near_equal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that occurs more than once, equal or within two edits, and where it occurs first."""
+    return lines.repeated_lines(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "line_no", F.col("first_id").alias("first_doc_id"), "first_line_no")
