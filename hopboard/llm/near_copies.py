@@ -26,7 +26,7 @@ from hopboard.llm.groups import sorted_groups
 from hopboard.session import cut_lineage, ship_package
 
 BLOCK = 256
-#: Signatures of a pair at the threshold agree in this much less than the threshold about once in a million pairs.
+#: Signatures of a pair at the threshold agree in this much less than the threshold about once in 100,000 pairs.
 SIGNATURE_MARGIN = 0.15
 
 
@@ -91,8 +91,8 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     nothing. Rows that share an id count as one document. A null id stays
     null and joins no group. Other columns are not read.
 
-    Bands miss a pair just at the threshold about once in a million times when
-    ``percent`` is 85 (once in 10,000 at 80) and more similar ones less often;
+    Bands miss a pair just at the threshold once in 100,000 times when
+    ``percent`` is 85 (6 in 10,000 at 80) and more similar ones less often;
     whatever they propose is confirmed on the full sets.
     """
     ship_package(docs.sparkSession)

@@ -20,7 +20,7 @@ from hopboard.session import ship_package
 
 #: Bytes between cuts on average, and how many without one are looked at again.
 MEAN_CHUNK = 32
-LONG_STRETCH = 256
+LONG_STRETCH = 128
 
 _GEAR = np.random.RandomState(5).randint(0, 1 << 16, 256).astype(np.uint16)
 
