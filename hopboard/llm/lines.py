@@ -18,6 +18,8 @@ from hopboard.session import cut_lineage
 
 #: Pairs up to this many are sent to every executor (32 bytes each); more are joined by shuffling.
 BROADCAST_ROWS = 500_000
+#: Frequent letters, whose parities sketch a line.
+SKETCHED = "aeinorstdhlcum"
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -67,15 +69,33 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return lines.where(F.trim("line") != "").withColumn("line_hash", F.xxhash64("line"))
 
 
+def _letter_parity(line: Column) -> Column:
+    """One bit for each letter of SKETCHED: whether the line holds it an odd number of times."""
+    size = F.octet_length(line)
+    bits = [(size - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 2 * (1 << i)
+            for i, letter in enumerate(SKETCHED)]
+    return sum(bits[1:], bits[0])
+
+
 def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
-    """(a, b): hashes of different lines within ``edits`` edits, both of ``least`` characters or more."""
+    """(a, b): hashes of different lines within ``edits`` edits, both of ``least`` characters or more.
+
+    An edit takes away one character and adds one at most, so the sketches of
+    near-equal lines differ in two bits an edit at most. This keeps the many
+    versions of one line that share a segment but differ in whole words from
+    being paired.
+    """
     length = F.length("line")
     long_lines = lines.where(length >= least)
-    offered = long_lines.select("line_hash", F.explode(_offered(F.col("line"), length, edits)).alias("key"))
-    looked_up = long_lines.select("line_hash", F.explode(_looked_up(F.col("line"), length, edits)).alias("key"))
-    offered = offered.distinct()
-    looked_up = looked_up.distinct().withColumnRenamed("line_hash", "other")
-    met = offered.join(looked_up, "key").where("line_hash != other").select(
+    different = long_lines.select("line").distinct().select(
+        "line", F.xxhash64("line").alias("line_hash"), _letter_parity(F.col("line")).alias("letters"))
+    offered = different.select("line_hash", "letters", F.explode(_offered(F.col("line"), length, edits)).alias("key"))
+    looked_up = different.select(
+        F.col("line_hash").alias("other"), F.col("letters").alias("other_letters"),
+        F.explode(_looked_up(F.col("line"), length, edits)).alias("key"))
+    near = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits
+    met = offered.join(looked_up, (offered["key"] == looked_up["key"]) & (F.col("line_hash") != F.col("other")) & near)
+    met = met.select(
         F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b")).distinct()
     met = cut_lineage(met, "lines")
     wanted = _small(met.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct())
