@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from hopboard.llm.components import connected_components
 from hopboard.session import cut_lineage
 
-#: Pairs up to this many are sent to every executor (32 bytes each); more are joined by shuffling.
+#: Shared keys up to this many are sent to every executor (16 bytes each); more are joined by shuffling.
 BROADCAST_ROWS = 500_000
-#: Frequent letters, whose parities sketch a line.
-SKETCHED = "aeinorstdhlcum"
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -69,41 +67,32 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return lines.where(F.trim("line") != "").withColumn("line_hash", F.xxhash64("line"))
 
 
-def _letter_parity(line: Column) -> Column:
-    """One bit for each letter of SKETCHED: whether the line holds it an odd number of times."""
-    size = F.octet_length(line)
-    bits = [(size - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))) % 2 * (1 << i)
-            for i, letter in enumerate(SKETCHED)]
-    return sum(bits[1:], bits[0])
-
-
 def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
     """(a, b): hashes of different lines within ``edits`` edits, both of ``least`` characters or more.
 
-    An edit takes away one character and adds one at most, so the sketches of
-    near-equal lines differ in two bits an edit at most. This keeps the many
-    versions of one line that share a segment but differ in whole words from
-    being paired.
+    The keys are first only counted, which combines repeated lines before any
+    shuffle. The few keys that different lines share are then looked up again,
+    this time with the lines, and a pair leaves the join only if its edit
+    distance holds: many versions of one line do not list their pairs.
     """
     length = F.length("line")
-    long_lines = lines.where(length >= least)
-    different = long_lines.select("line").distinct().select(
-        "line", F.xxhash64("line").alias("line_hash"), _letter_parity(F.col("line")).alias("letters"))
-    offered = different.select("line_hash", "letters", F.explode(_offered(F.col("line"), length, edits)).alias("key"))
-    looked_up = different.select(
-        F.col("line_hash").alias("other"), F.col("letters").alias("other_letters"),
-        F.explode(_looked_up(F.col("line"), length, edits)).alias("key"))
-    near = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits
-    met = offered.join(looked_up, (offered["key"] == looked_up["key"]) & (F.col("line_hash") != F.col("other")) & near)
-    met = met.select(
-        F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b")).distinct()
-    met = cut_lineage(met, "lines")
-    wanted = _small(met.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct())
-    texts = cut_lineage(long_lines.join(wanted, "line_hash").select("line_hash", "line").distinct(), "lines")
-    return (
-        met.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        .where(F.levenshtein("text_a", "text_b", edits) >= 0).select("a", "b")
+    sides = F.concat(
+        F.transform(_offered(F.col("line"), length, edits), lambda key: F.struct(key.alias("key"), F.lit(1).alias("side"))),
+        F.transform(_looked_up(F.col("line"), length, edits),
+                    lambda key: F.struct(key.alias("key"), F.lit(2).alias("side"))))
+    keyed = lines.where(length >= least).select("line", "line_hash", F.inline(sides))
+    shared = (
+        keyed.groupBy("key")
+        .agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most"), F.bit_or("side").alias("sides"))
+        .where("least < most and sides = 3").select("key")
     )
+    shared = _small(cut_lineage(shared, "lines"))
+    met = cut_lineage(keyed.join(shared, "key").distinct(), "lines")
+    offered = met.where("side = 1").select("key", F.col("line").alias("one"), F.col("line_hash").alias("a"))
+    looked_up = met.where("side = 2").select("key", F.col("line").alias("other"), F.col("line_hash").alias("b"))
+    near = (F.col("a") != F.col("b")) & (F.levenshtein("one", "other", edits) >= 0)
+    pairs = offered.join(looked_up, (offered["key"] == looked_up["key"]) & near)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
