@@ -37,12 +37,12 @@ def _key(length: Column, number: int, text: Column) -> Column:
     return F.xxhash64(length, F.lit(number), text)
 
 
-def _offered(line: Column, length: Column, edits: int) -> Column:
-    return F.array(*[_key(length, i, F.substr(line, start, size))
-                     for i, (start, size) in enumerate(_segments(length, edits))])
+def _offered(line: Column, length: Column, edits: int) -> list[Column]:
+    """Keys of a line's own edits + 1 segments."""
+    return [_key(length, i, F.substr(line, start, size)) for i, (start, size) in enumerate(_segments(length, edits))]
 
 
-def _looked_up(line: Column, length: Column, edits: int) -> Column:
+def _looked_up(line: Column, length: Column, edits: int) -> list[Column]:
     """Keys of the substrings that can be a segment of a line as long or up to ``edits`` shorter."""
     keys = []
     for shorter in range(edits + 1):
@@ -52,7 +52,7 @@ def _looked_up(line: Column, length: Column, edits: int) -> Column:
             first = max(-i, shorter - (edits - i))
             last = min(i, shorter + (edits - i))
             keys += [_key(other, i, F.substr(line, start + shift, size)) for shift in range(first, last + 1)]
-    return F.array(*keys)
+    return keys
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -76,11 +76,9 @@ def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
     distance holds: many versions of one line do not list their pairs.
     """
     length = F.length("line")
-    sides = F.concat(
-        F.transform(_offered(F.col("line"), length, edits), lambda key: F.struct(key.alias("key"), F.lit(1).alias("side"))),
-        F.transform(_looked_up(F.col("line"), length, edits),
-                    lambda key: F.struct(key.alias("key"), F.lit(2).alias("side"))))
-    keyed = lines.where(length >= least).select("line", "line_hash", F.inline(sides))
+    keys = F.array(*_offered(F.col("line"), length, edits), *_looked_up(F.col("line"), length, edits))
+    keyed = lines.where(length >= least).select("line", "line_hash", F.posexplode(keys).alias("at", "key")).select(
+        "line", "line_hash", "key", F.when(F.col("at") <= edits, 1).otherwise(2).alias("side"))
     shared = (
         keyed.groupBy("key")
         .agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most"), F.bit_or("side").alias("sides"))
