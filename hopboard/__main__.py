@@ -2,19 +2,28 @@
 
     spark-submit --py-files hopboard.zip hopboard/__main__.py top_pages s3://lake/clickstream s3://lake/out/top_pages
 
-The job names are those of ``jobs()``; the session's settings (time zone,
+    spark-submit --py-files hopboard.zip hopboard/__main__.py stream --topics s3://lake/topics \\
+        --registry s3://lake/schema_registry.parquet --checkpoint s3://lake/checkpoints/top_pages --output s3://lake/out
+
+``stream`` starts the topic-to-topic leaderboard and keeps it running; started
+again with the same checkpoint, it goes on where it stopped. The job names are those of ``jobs()``; the session's settings (time zone,
 ``spark.checkpoint.dir``, shuffle sizing) come from spark-submit.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopboard import defaults
 from hopboard.plans import leaderboard as lb
 from hopboard.plans import stream_runs, topic_jobs
+from hopboard.sources.registry import load_registry
+from hopboard.sources.topics import stream_kafka, stream_topic_files
+from hopboard.streaming.jobs import top_pages_stream
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -44,7 +53,32 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def stream(argv: list[str]) -> None:
+    """Start the leaderboard stream from Kafka or from folders of landed envelopes, and wait for its end."""
+    parser = argparse.ArgumentParser(prog="hopboard stream", description=stream.__doc__)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka servers to read both topics from and publish to")
+    source.add_argument("--topics", help="folder holding pageviews/ and users/, landed envelopes as Parquet")
+    parser.add_argument("--registry", required=True, help="schema registry table")
+    parser.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
+    parser.add_argument("--output", help="folder for the published messages")
+    parser.add_argument("--trigger", default=defaults.TRIGGER, help="publishing interval, or availableNow to stop at the end")
+    args = parser.parse_args(argv)
+    if args.topics and not args.output:
+        parser.error("--topics needs --output")
+    spark = SparkSession.builder.appName("hopboard-stream").getOrCreate()
+    if args.brokers:
+        inputs = [stream_kafka(spark, args.brokers, t) for t in (defaults.PAGEVIEWS_TOPIC, defaults.USERS_TOPIC)]
+    else:
+        inputs = [stream_topic_files(spark, f"{args.topics}/{t}") for t in (defaults.PAGEVIEWS_TOPIC, defaults.USERS_TOPIC)]
+    top_pages_stream(spark, *inputs, load_registry(spark.read.parquet(args.registry)), args.checkpoint,
+                     sink_path=args.output, kafka_servers=args.brokers, trigger=args.trigger).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["stream"]:
+        return stream(argv[1:])
     parser = argparse.ArgumentParser(prog="hopboard", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("data_dir", help="folder holding <table>.parquet for each input table")

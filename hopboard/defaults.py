@@ -15,9 +15,6 @@ WATERMARK = timedelta(seconds=10)
 TOP_K = 10
 # Width of the time buckets that split one user's history across join tasks.
 JOIN_BUCKET = timedelta(seconds=60)
-# Most user records one (user, bucket) may hold for the aggregates to list join
-# pairs; beyond it they count partners per view instead (linear either way).
-PAIR_FANOUT_LIMIT = 64
 # Relative standard deviation of the distinct-viewer estimate (HyperLogLog++).
 APPROX_RSD = 0.05
 TRIGGER = "1 minute"

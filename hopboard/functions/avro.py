@@ -60,7 +60,7 @@ def _resolve(schema: Any, names: dict[str, Any]) -> Any:
         return names[schema]
     if isinstance(schema, dict) and isinstance(schema.get("type"), (dict, list)):
         return schema["type"]
-    if isinstance(schema, dict) and schema.get("type") in PRIMITIVES and len(schema) == 1:
+    if isinstance(schema, dict) and schema.get("type") in PRIMITIVES:  # attributes do not change the encoding
         return schema["type"]
     return schema
 
@@ -148,9 +148,11 @@ def _blocks(item: Reader, b: bytes, p: int, pairs: bool) -> tuple[Any, int]:
         if count < 0:
             count = -count
             _, p = read_long(b, p)
-        if count > len(b) - p + 1_000_000:
-            raise AvroDecodeError("block count runs past the end")
-        for _ in range(count):
+        first = p
+        for i in range(count):
+            # Items that take no bytes may be any number; others cannot outnumber the bytes left.
+            if i == 1 and p > first and count > len(b) - first:
+                raise AvroDecodeError("block count runs past the end")
             if pairs:
                 k, p = _read_string(b, p)
                 v, p = item(b, p)
@@ -168,8 +170,8 @@ def reader_for(schema: Any, names: dict[str, Any] | None = None) -> Reader:
     schema = _resolve(schema, names)
     if isinstance(schema, str):
         return _PRIMITIVE_READERS[schema]
-    if isinstance(schema, dict) and schema.get("type") == "_skip":
-        return _skip_string
+    if isinstance(schema, dict) and schema.get("type") in ("_skip_string", "_skip_bytes"):
+        return _skip_string if schema["type"] == "_skip_string" else _skip_bytes
     if isinstance(schema, list):
         branches = [reader_for(s, names) for s in schema]
 
@@ -240,8 +242,16 @@ def projector_for(reader_schema: Any, names: dict[str, Any] | None = None) -> Ca
     return lambda v: v
 
 
+def _skip_bytes(b: bytes, p: int) -> tuple[None, int]:
+    n, p = _read_len(b, p)
+    return None, p + n
+
+
 def _skip_string(b: bytes, p: int) -> tuple[None, int]:
     n, p = _read_len(b, p)
+    part = b[p:p + n]
+    if not part.isascii():
+        part.decode("utf-8")  # a string that is not UTF-8 spoils its record, used or not
     return None, p + n
 
 
@@ -249,7 +259,7 @@ def _skipping(schema: Any, names: dict[str, Any]) -> Any:
     """``schema`` with strings and bytes marked to be stepped over instead of decoded."""
     s = _resolve(schema, names)
     if s in ("string", "bytes"):
-        return {"type": "_skip"}
+        return {"type": f"_skip_{s}"}
     if isinstance(s, list):
         return [_skipping(x, names) for x in s]
     if isinstance(s, dict) and s.get("type") == "record":
@@ -267,7 +277,7 @@ def record_decoder(writer: Any, reader: Any, fields: list[str] | None = None) ->
 
     With ``fields``, only those top-level fields are built; the others are
     still read through (so the whole body is checked) but their strings are
-    stepped over, not decoded. Raises AvroDecodeError (or a UTF-8 error)
+    checked but not kept. Raises AvroDecodeError (or a UTF-8 error)
     unless the bytes are exactly one complete record.
     """
     w = parse(writer)

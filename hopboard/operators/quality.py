@@ -69,11 +69,13 @@ def retried_records(envelopes: DataFrame) -> DataFrame:
     Each record is matched with the record at the next offset of its topic
     partition by an equality join on (topic, partition, offset + 1), so no
     task needs a partition's records in order. Null keys or values compare
-    equal to null (a repeated tombstone is a retry too).
+    equal to null (a repeated tombstone is a retry too). Only digests of keys
+    and values are shuffled.
     """
     cols = ["topic", "partition", "offset", "key", "value", "timestamp"]
-    cur = envelopes.select(*cols)
-    prev = envelopes.select(*[F.col(c).alias(f"_p_{c}") for c in cols])
+    cur = envelopes.select("topic", "partition", "offset", F.sha2("key", 256).alias("key"),
+                           F.sha2("value", 256).alias("value"), "timestamp")
+    prev = cur.select(*[F.col(c).alias(f"_p_{c}") for c in cols])
     cond = ((cur["topic"] == prev["_p_topic"]) & (cur["partition"] == prev["_p_partition"])
             & (cur["offset"] == prev["_p_offset"] + 1)
             & cur["key"].eqNullSafe(prev["_p_key"]) & cur["value"].eqNullSafe(prev["_p_value"])

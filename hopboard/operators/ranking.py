@@ -94,26 +94,22 @@ def split_dense_rank(df: DataFrame, group: list[str], score: str, bucket=magnitu
     distinct scores are cut by ``bucket`` (any order-preserving function to
     an int), ranked within (group, bucket), and shifted by the number of
     distinct scores in higher buckets, read from a small table of bucket sizes.
-    Nulls rank after every score of their group.
+    A null is one more score, in the lowest bucket.
     """
     gs = [f"_g_{g}" for g in group]
-    values = (df.where(F.col(score).isNotNull())
-              .select(*[F.col(g).alias(c) for g, c in zip(group, gs)], F.col(score).alias("_s"))
-              .distinct().withColumn("_rb", bucket(F.col("_s"))))
-    local = values.withColumn("_local", F.dense_rank().over(Window.partitionBy(*gs, "_rb").orderBy(F.col("_s").desc())))
+    lowest = F.lit(-(1 << 31)).cast("int")
+    values = (df.select(*[F.col(g).alias(c) for g, c in zip(group, gs)], F.col(score).alias("_s"))
+              .distinct().withColumn("_rb", F.coalesce(bucket(F.col("_s")), lowest)))
+    in_bucket = Window.partitionBy(*gs, "_rb")
+    local = values.withColumn("_local", F.dense_rank().over(in_bucket.orderBy(F.col("_s").desc_nulls_last())))
     sizes = local.groupBy(*gs, "_rb").agg(F.max("_local").alias("_n"))
     higher = Window.partitionBy(*gs).orderBy(F.col("_rb").desc()).rowsBetween(Window.unboundedPreceding, -1)
     above = sizes.select(*[F.col(c).alias(f"_a{c}") for c in gs], F.col("_rb").alias("_arb"),
                          F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
     ranks = local.join(above, [F.col(c).eqNullSafe(F.col(f"_a{c}")) for c in gs] + [F.col("_rb") == F.col("_arb")]) \
-        .select(*gs, "_s", (F.col("_above") + F.col("_local")).alias("_r"))
-    totals = sizes.groupBy(*gs).agg(F.sum("_n").alias("_t")).select(
-        *[F.col(c).alias(f"_t{c}") for c in gs], "_t")
-    keyed = df.join(ranks, [F.col(g).eqNullSafe(F.col(c)) for g, c in zip(group, gs)]
-                    + [F.col(score) == F.col("_s")], "left")
-    keyed = keyed.join(totals, [F.col(g).eqNullSafe(F.col(f"_t{c}")) for g, c in zip(group, gs)], "left")
-    rank = F.when(F.col(score).isNull(), F.coalesce(F.col("_t"), F.lit(0)) + 1).otherwise(F.col("_r"))
-    return keyed.select(*df.columns, rank.cast("int").alias(name))
+        .select(*gs, "_s", (F.col("_above") + F.col("_local")).cast("int").alias(name))
+    same = [F.col(g).eqNullSafe(F.col(c)) for g, c in zip(group, gs)] + [F.col(score).eqNullSafe(F.col("_s"))]
+    return df.join(ranks, same).select(*df.columns, name)
 
 
 def dense_rank_within(df: DataFrame, group: list[str], score: str,

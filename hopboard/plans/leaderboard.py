@@ -64,44 +64,16 @@ def join_views_users(views: DataFrame, users: DataFrame,
                          "view_ts", "user_ts", before, after, "left", bucket)
 
 
-def records_per_bucket(users: DataFrame, before: timedelta = defaults.BAND_BEFORE,
-                       after: timedelta = defaults.BAND_AFTER,
-                       bucket: timedelta = defaults.JOIN_BUCKET) -> int:
-    """The most user records any (user, bucket) of the join holds; one scalar reaches the driver."""
-    width = defaults.micros(bucket)
-    us = F.unix_micros("user_ts")
-
-    def cell(x):
-        return ((x - F.pmod(x, F.lit(width))) / F.lit(width)).cast("long")
-    spread = users.where(F.col("userid").isNotNull()).select(
-        "userid", F.explode(F.sequence(cell(us - F.lit(defaults.micros(after))),
-                                       cell(us + F.lit(defaults.micros(before))))).alias("_b"))
-    most = spread.groupBy("userid", "_b").count().agg(F.max("count").alias("m")).first()["m"]
-    return int(most or 0)
-
-
-def matched_views(views: DataFrame, users: DataFrame, match: str = "auto",
+def matched_views(views: DataFrame, users: DataFrame,
                   before: timedelta = defaults.BAND_BEFORE,
                   after: timedelta = defaults.BAND_AFTER,
                   bucket: timedelta = defaults.JOIN_BUCKET) -> DataFrame:
     """The join as the aggregates need it: views with a gender and a weight ``mult``.
 
-    ``match="counts"`` counts each view's matching records per gender instead
-    of listing them (``interval_match_counts``), so the cost stays linear when
-    one user has many records within a band; ``match="pairs"`` lists the
-    pairs, each with weight 1. Both give the same sums and distinct counts.
-    ``match="auto"`` (default) first measures the most records one (user,
-    bucket) holds: up to ``PAIR_FANOUT_LIMIT`` the pairs number at most that
-    many per view and listing them is the cheaper plan; beyond it, counting.
+    Each view's matching records are counted per gender, not listed
+    (``interval_match_counts``), so the cost stays linear when one user has many
+    records within a band. Sums and distinct counts equal those over the pairs.
     """
-    if match == "auto":
-        bound = records_per_bucket(users, before, after, bucket)
-        match = "pairs" if bound <= defaults.PAIR_FANOUT_LIMIT else "counts"
-    if match == "pairs":
-        return join_views_users(views, users, before, after, bucket).select(
-            "view_ts", "pageviews_userid", "pageid", "viewtime", "gender", F.lit(1).cast("long").alias("mult"))
-    if match != "counts":
-        raise ValueError(f"match must be auto, counts or pairs, not {match!r}")
     return interval_match_counts(view_side(views), user_side(users), "pageviews_userid", "users_userid",
                                  "view_ts", "user_ts", "gender", before, after, bucket)
 
@@ -377,23 +349,9 @@ def unmatched_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_join(left, right, "userid", "users_userid", "view_ts", "user_ts", how="anti")
 
 
-def coverage_per_view(views: DataFrame, users: DataFrame, match: str = "auto") -> DataFrame:
-    """Per view (copies merged and counted): matching records and distinct genders among them.
-
-    Listed pairs or counted partners, chosen as in ``matched_views``.
-    """
-    if match == "auto":
-        match = "pairs" if records_per_bucket(users) <= defaults.PAIR_FANOUT_LIMIT else "counts"
+def coverage_per_view(views: DataFrame, users: DataFrame) -> DataFrame:
+    """Per view (copies merged and counted): matching records and distinct genders among them."""
     left = views.select("partition", "offset", "view_ts", F.col("userid").alias("pageviews_userid"))
-    if match == "pairs":
-        # Copies are equal rows, so grouping by every needed column merges exactly them.
-        unique = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias("copies"))
-        pairs = interval_join(unique, user_side(users), "pageviews_userid", "users_userid",
-                              "view_ts", "user_ts", how="left")
-        # A set of one-field structs counts a null gender as a value of its own.
-        matched_gender = F.when(F.col("user_ts").isNotNull(), F.struct(F.col("gender")))
-        return pairs.groupBy("partition", "offset", "view_ts", "copies").agg(
-            F.count("user_ts").alias("records"), F.size(F.collect_set(matched_gender)).alias("genders"))
     counted = interval_match_counts(left, user_side(users), "pageviews_userid", "users_userid",
                                     "view_ts", "user_ts", "gender", copies="copies", matched="matched")
     return counted.groupBy("partition", "offset", "view_ts", "copies").agg(

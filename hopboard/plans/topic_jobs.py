@@ -7,6 +7,7 @@ schema_registry table, and return a DataFrame.
 
 from __future__ import annotations
 
+import logging
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -165,8 +166,11 @@ def encode_views(views: DataFrame, registry: Registry) -> tuple[DataFrame, Obser
 
 
 def encode_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed page views re-encoded for republishing; null-viewtime rows left out and counted."""
-    encoded, _ = encode_views(page_views(spark, data_dir), registry_of(spark, data_dir))
+    """Landed page views re-encoded for republishing; null-viewtime rows are left out and their number logged."""
+    views = page_views(spark, data_dir)
+    logging.getLogger(__name__).warning(
+        "%d page views have no view time and are left out", views.where(F.col("viewtime").isNull()).count())
+    encoded, _ = encode_views(views, registry_of(spark, data_dir))
     return encoded
 
 

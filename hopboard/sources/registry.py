@@ -2,8 +2,8 @@
 
 A registry holds (schema_id, subject, version, schema) rows, where the subject
 of a topic's values is ``<topic>-value`` and the highest version is the
-latest. The registry is metadata, a few rows per record type, so it is read
-once on the driver (with a size check) and shipped to tasks inside the
+latest. The registry is metadata, one row per version of a record type, so it is
+read once on the driver and shipped to tasks inside the
 decoder, the way a client caches schemas it has fetched.
 """
 
@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-MAX_SCHEMAS = 10_000
-
 
 @dataclass(frozen=True)
 class RegisteredSchema:
@@ -44,11 +42,9 @@ class Registry:
         return self.by_id[schema_id].subject
 
 
-def load_registry(df: DataFrame, max_schemas: int = MAX_SCHEMAS) -> Registry:
+def load_registry(df: DataFrame) -> Registry:
     """Read a registry table (schema_id, subject, version, schema) to the driver."""
-    rows = df.select("schema_id", "subject", "version", "schema").limit(max_schemas + 1).collect()
-    if len(rows) > max_schemas:
-        raise ValueError(f"schema registry holds more than {max_schemas} schemas")
+    rows = df.select("schema_id", "subject", "version", "schema").collect()
     return Registry([RegisteredSchema(int(r["schema_id"]), r["subject"], int(r["version"]), r["schema"])
                      for r in rows])
 

@@ -70,17 +70,28 @@ def test_counts_equal_pairs_on_tables(spark, folder):
     views, users = lb._load(spark, sf_dir(folder))
     keys = ["view_ts", "pageviews_userid", "pageid", "viewtime", "gender"]
 
-    def summed(match):
-        return lb.matched_views(views, users, match=match).groupBy(*keys).agg(F.sum("mult").alias("mult"))
-    assert spark_rows(summed("counts")) == spark_rows(summed("pairs"))
-    exact = lb.newest_window_per_key(lb.matched_views(views, users, match="counts"), "exact")
-    assert spark_rows(exact) == spark_rows(lb.newest_window_per_key(lb.matched_views(views, users, match="pairs"), "exact"))
+    pairs = lb.join_views_users(views, users).withColumn("mult", F.lit(1).cast("long"))
+
+    def summed(matched):
+        return matched.groupBy(*keys).agg(F.sum("mult").alias("mult"))
+    counted = lb.matched_views(views, users)
+    assert spark_rows(summed(counted)) == spark_rows(summed(pairs))
+    assert spark_rows(lb.newest_window_per_key(counted, "exact")) == spark_rows(lb.newest_window_per_key(pairs, "exact"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_coverage_counts_equal_pairs(spark, folder):
+    from pyspark.sql import functions as F
+
+    from hopboard.operators.joins import interval_join
     from hopboard.plans import leaderboard as lb
     from tests.compare import sf_dir, spark_rows
     views, users = lb._load(spark, sf_dir(folder))
-    assert spark_rows(lb.coverage_per_view(views, users, "counts")) == spark_rows(
-        lb.coverage_per_view(views, users, "pairs"))
+    left = views.select("partition", "offset", "view_ts", F.col("userid").alias("pageviews_userid"))
+    unique = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias("copies"))
+    pairs = interval_join(unique, lb.user_side(users), "pageviews_userid", "users_userid", "view_ts", "user_ts")
+    # A set of one-field structs counts a null gender as a value of its own.
+    gender = F.when(F.col("user_ts").isNotNull(), F.struct(F.col("gender")))
+    listed = pairs.groupBy("partition", "offset", "view_ts", "copies").agg(
+        F.count("user_ts").alias("records"), F.size(F.collect_set(gender)).alias("genders"))
+    assert spark_rows(lb.coverage_per_view(views, users)) == spark_rows(listed)

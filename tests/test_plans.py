@@ -30,26 +30,13 @@ def test_counted_matching_is_one_shuffle_without_pairs(spark):
     views, users = lb._load(spark, sf_dir("sf0.01"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        p = plan(lb.newest_window_per_key(lb.matched_views(views, users, match="counts"), "exact"))
+        p = plan(lb.newest_window_per_key(lb.matched_views(views, users), "exact"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert p.count("Exchange hashpartitioning(_k") == 1
     assert "Join" not in p
 
 
-def test_auto_matching_lists_pairs_only_under_the_bound(spark):
-    from hopboard import defaults
-    views, users = lb._load(spark, sf_dir("sf0.01"))
-    assert lb.records_per_bucket(users) <= defaults.PAIR_FANOUT_LIMIT
-    assert "Join" in plan(lb.matched_views(views, users))
-    # Made-up hot user: more records in one minute than the bound allows.
-    many = spark.range(defaults.PAIR_FANOUT_LIMIT + 1).selectExpr(
-        "timestamp'2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id / 10.0) AS user_ts",
-        "'hot' AS userid", "'MALE' AS gender")
-    assert lb.records_per_bucket(many) == defaults.PAIR_FANOUT_LIMIT + 1
-    assert "Join" not in plan(lb.matched_views(views, many))
-
-
 def test_pair_join_is_keyed_by_user_and_bucket(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
