@@ -122,3 +122,32 @@ def test_field_subset_of_nested_writer(registry):
     body = b"\x02" + b"\x02\x04u1" + b"\x00" + b"\x00" + b"\x02\x04\x02a\x02b\x00" + b"\x02\x00\x02\x02c\x00"
     assert dec(body) == {"userid": "u1"}
     assert avro.record_decoder(v2, v2)(body)["interests"] == ["a", "b"]
+
+
+def test_text_that_is_not_utf8_spoils_a_record_whichever_fields_are_used():
+    schema = {"type": "record", "name": "r", "fields": [
+        {"name": "a", "type": "string"}, {"name": "b", "type": ["null", "string"]}, {"name": "raw", "type": "bytes"}]}
+    # Made-up bodies: a wrong byte in each field in turn.
+    good, bad_a, bad_b = b"\x02x\x02\x02y\x02\xff", b"\x02\xff\x02\x02y\x02x", b"\x02x\x02\x02\xff\x02x"
+    for fields in (None, [], ["a"], ["b"], ["raw"]):
+        decode = avro.record_decoder(schema, schema, fields)
+        decode(good)
+        for body in (bad_a, bad_b):
+            with pytest.raises(ValueError):
+                decode(body)
+
+
+def test_type_attributes_do_not_change_the_encoding():
+    schema = {"type": "record", "name": "r", "fields": [
+        {"name": "s", "type": {"type": "string", "avro.java.string": "String"}},
+        {"name": "t", "type": ["null", {"type": "long", "logicalType": "timestamp-millis"}]}]}
+    assert avro.record_decoder(schema, schema)(b"\x02x\x02\x04") == {"s": "x", "t": 2}
+    assert avro.spark_type(schema).simpleString() == "struct<s:string,t:bigint>"
+
+
+def test_arrays_of_items_without_bytes_have_any_length():
+    schema = {"type": "array", "items": "null"}
+    value, _ = avro.reader_for(schema)(b"\x80\x89\x7a\x00", 0)  # a block of 1,000,000 nulls
+    assert len(value) == 1_000_000
+    with pytest.raises(ValueError):
+        avro.reader_for({"type": "array", "items": "long"})(b"\x80\x89\x7a\x00\x00", 0)
