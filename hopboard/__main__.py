@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopboard import defaults
 from hopboard.plans import leaderboard as lb
-from hopboard.plans import stream_runs, topic_jobs
+from hopboard.plans import histories, stream_runs, topic_jobs
 from hopboard.sources.registry import load_registry
 from hopboard.sources.topics import stream_kafka, stream_topic_files
 from hopboard.streaming.jobs import top_pages_stream
@@ -50,6 +50,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "topic_sink": topic_jobs.topic_sink, "top_pages_from_topics": topic_jobs.top_pages_from_topics,
         "topic_source": stream_runs.topic_source, "stream_decode_topics": stream_runs.stream_decode_topics,
         "stream_late_data": stream_runs.stream_late_data,
+        "user_sessions": histories.user_sessions, "views_with_profile": histories.views_with_profile,
+        "extend_archive": histories.extend_archive, "user_profiles": histories.user_profiles,
     }
 
 

@@ -13,6 +13,8 @@ BAND_BEFORE = timedelta(seconds=20)
 BAND_AFTER = timedelta(seconds=20)
 WATERMARK = timedelta(seconds=10)
 TOP_K = 10
+# A longer time without a page view ends a visit.
+SESSION_PAUSE = timedelta(minutes=30)
 # Width of the time buckets that split one user's history across join tasks.
 JOIN_BUCKET = timedelta(seconds=60)
 # Relative standard deviation of the distinct-viewer estimate (HyperLogLog++).
@@ -22,6 +24,7 @@ TRIGGER = "1 minute"
 PAGEVIEWS_TOPIC = "pageviews"
 USERS_TOPIC = "users"
 TOP_PAGES_TOPIC = "top_pages"
+PROFILES_TOPIC = "profiles"
 
 
 def micros(d: timedelta) -> int:

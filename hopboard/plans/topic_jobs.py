@@ -7,7 +7,6 @@ schema_registry table, and return a DataFrame.
 
 from __future__ import annotations
 
-import logging
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession

@@ -14,6 +14,10 @@ USER_ARCHIVE = "user_archive"
 PAGEVIEW_TOPIC = "pageview_topic"
 USER_TOPIC = "user_topic"
 SCHEMA_REGISTRY = "schema_registry"
+PROFILE_TOPIC = "profile_topic"
+PROFILE_SCHEMAS = "profile_schemas"
+VIEW_FEED = "view_feed"
+USER_FEED = "user_feed"
 
 
 def table_path(data_dir: str, name: str) -> str:
