@@ -49,7 +49,6 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "encode_topic": topic_jobs.encode_topic, "encode_pageviews": topic_jobs.encode_pageviews,
         "topic_sink": topic_jobs.topic_sink, "top_pages_from_topics": topic_jobs.top_pages_from_topics,
         "topic_source": stream_runs.topic_source, "stream_decode_topics": stream_runs.stream_decode_topics,
-        "stream_late_data": stream_runs.stream_late_data,
         "user_sessions": histories.user_sessions, "views_with_profile": histories.views_with_profile,
         "extend_archive": histories.extend_archive, "user_profiles": histories.user_profiles,
     }

@@ -156,12 +156,13 @@ def test_late_rows_are_dropped_behind_the_watermark(spark, work):
     schema = "partition int, offset bigint, ts timestamp"
     read = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
     out, ck = f"{work}/out", f"{work}/ck"
-    steps = [[(0, 0, at(100)), (0, 1, at(200))], [(0, 2, at(185)), (0, 3, at(195)), (0, 1, at(200))]]
+    steps = [[(0, 0, at(100)), (0, 1, at(200))], [(0, 2, at(185)), (0, 3, at(195)), (0, 1, at(200))],
+             [(0, 4, at(900))]]  # closes what came before
     for i, rows in enumerate(steps):
         spark.createDataFrame(rows, schema).write.parquet(f"{src}/s{i}")
-        jobs.start_to_table(jobs.drop_late(read(), "ts", ["partition", "offset"]), out, ck).awaitTermination()
+        jobs.start_to_table(jobs.drop_late(read(), "ts"), out, ck).awaitTermination()
     kept = sorted(r["offset"] for r in spark.read.parquet(out).collect())
-    assert kept == [0, 1, 3]
+    assert kept == [0, 1, 1, 3]
 
 
 def test_publisher_replay_replaces_its_batch(spark, work):
