@@ -1,41 +1,31 @@
-"""Avro binary records: schema parsing, the record decoder and Spark/Arrow types.
+"""Avro schemas: parsing, named types, and the Spark and Arrow types of their values.
 
 Topic values carry one record in the Avro binary encoding. Spark's own
-``from_avro`` needs the spark-avro package, so decoding here is a small helper
-that the ``decode_topic`` operator runs inside ``mapInArrow`` tasks over Arrow
-batches. It reads with the writer schema named in each frame and projects the
-record onto the reader schema (the subject's latest version): a reader field
-the writer lacks takes its default. Encoding needs no Python at all; see
-``avro_columns``.
+``from_avro`` needs the spark-avro package; ``avro_reader`` reads such records
+inside ``mapInArrow`` tasks and ``avro_columns`` writes them with column
+expressions alone.
 """
 
 from __future__ import annotations
 
 import json
-import struct
-from typing import Any, Callable
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import types as T
 
-Reader = Callable[[bytes, int], tuple[Any, int]]
-
 PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
 
 
-class AvroDecodeError(ValueError):
-    """The bytes are not one complete record of the schema."""
-
-
 def parse(schema: str | dict | list) -> Any:
     """Parse schema JSON text; dicts and lists pass through."""
     return json.loads(schema) if isinstance(schema, str) else schema
 
 
-def _collect_names(schema: Any, names: dict[str, Any]) -> None:
+def collect_names(schema: Any, names: dict[str, Any]) -> None:
     if isinstance(schema, list):
         for s in schema:
-            _collect_names(s, names)
+            collect_names(s, names)
     elif isinstance(schema, dict):
         t = schema.get("type")
         if t in ("record", "enum", "fixed") and "name" in schema:
@@ -44,16 +34,16 @@ def _collect_names(schema: Any, names: dict[str, Any]) -> None:
                 names[f"{schema['namespace']}.{schema['name']}"] = schema
         if t == "record":
             for f in schema["fields"]:
-                _collect_names(f["type"], names)
+                collect_names(f["type"], names)
         elif t == "array":
-            _collect_names(schema["items"], names)
+            collect_names(schema["items"], names)
         elif t == "map":
-            _collect_names(schema["values"], names)
+            collect_names(schema["values"], names)
         elif isinstance(t, (dict, list)):
-            _collect_names(t, names)
+            collect_names(t, names)
 
 
-def _resolve(schema: Any, names: dict[str, Any]) -> Any:
+def resolve(schema: Any, names: dict[str, Any]) -> Any:
     if isinstance(schema, str) and schema not in PRIMITIVES:
         if schema not in names:
             raise ValueError(f"unknown Avro type name {schema!r}")
@@ -65,258 +55,36 @@ def _resolve(schema: Any, names: dict[str, Any]) -> Any:
     return schema
 
 
-# ------------------------------------------------------------------ reading
-
-
-def read_long(b: bytes, p: int) -> tuple[int, int]:
-    """Zig-zag varint of at most ten bytes."""
-    acc = shift = 0
-    n = len(b)
-    while True:
-        if p >= n:
-            raise AvroDecodeError("truncated varint")
-        x = b[p]
-        p += 1
-        acc |= (x & 0x7F) << shift
-        if not x & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise AvroDecodeError("varint longer than ten bytes")
-    if acc >> 64:
-        raise AvroDecodeError("varint beyond 64 bits")
-    return (acc >> 1) ^ -(acc & 1), p
-
-
-def _read_int(b: bytes, p: int) -> tuple[int, int]:
-    v, p = read_long(b, p)
-    if not -(1 << 31) <= v < (1 << 31):
-        raise AvroDecodeError("int out of range")
-    return v, p
-
-
-def _read_len(b: bytes, p: int) -> tuple[int, int]:
-    n, p = read_long(b, p)
-    if n < 0 or p + n > len(b):
-        raise AvroDecodeError("length runs past the end")
-    return n, p
-
-
-def _read_string(b: bytes, p: int) -> tuple[str, int]:
-    n, p = _read_len(b, p)
-    return b[p:p + n].decode("utf-8"), p + n
-
-
-def _read_bytes(b: bytes, p: int) -> tuple[bytes, int]:
-    n, p = _read_len(b, p)
-    return bytes(b[p:p + n]), p + n
-
-
-def _read_bool(b: bytes, p: int) -> tuple[bool, int]:
-    if p >= len(b) or b[p] > 1:
-        raise AvroDecodeError("bad boolean")
-    return b[p] == 1, p + 1
-
-
-def _fixed_reader(size: int, fmt: str | None = None) -> Reader:
-    def read(b: bytes, p: int) -> tuple[Any, int]:
-        if p + size > len(b):
-            raise AvroDecodeError("truncated fixed-size value")
-        raw = b[p:p + size]
-        return (struct.unpack(fmt, raw)[0] if fmt else bytes(raw)), p + size
-    return read
-
-
-_PRIMITIVE_READERS: dict[str, Reader] = {
-    "null": lambda b, p: (None, p),
-    "boolean": _read_bool,
-    "int": _read_int,
-    "long": read_long,
-    "float": _fixed_reader(4, "<f"),
-    "double": _fixed_reader(8, "<d"),
-    "bytes": _read_bytes,
-    "string": _read_string,
-}
-
-
-def _blocks(item: Reader, b: bytes, p: int, pairs: bool) -> tuple[Any, int]:
-    out: list = []
-    while True:
-        count, p = read_long(b, p)
-        if count == 0:
-            return (dict(out) if pairs else out), p
-        if count < 0:
-            count = -count
-            _, p = read_long(b, p)
-        first = p
-        for i in range(count):
-            # Items that take no bytes may be any number; others cannot outnumber the bytes left.
-            if i == 1 and p > first and count > len(b) - first:
-                raise AvroDecodeError("block count runs past the end")
-            if pairs:
-                k, p = _read_string(b, p)
-                v, p = item(b, p)
-                out.append((k, v))
-            else:
-                v, p = item(b, p)
-                out.append(v)
-
-
-def reader_for(schema: Any, names: dict[str, Any] | None = None) -> Reader:
-    """A function (bytes, pos) -> (value, pos) reading one value of ``schema``."""
-    if names is None:
-        names = {}
-        _collect_names(schema, names)
-    schema = _resolve(schema, names)
-    if isinstance(schema, str):
-        return _PRIMITIVE_READERS[schema]
-    if isinstance(schema, dict) and schema.get("type") in ("_skip_string", "_skip_bytes"):
-        return _skip_string if schema["type"] == "_skip_string" else _skip_bytes
-    if isinstance(schema, list):
-        branches = [reader_for(s, names) for s in schema]
-
-        def read_union(b: bytes, p: int) -> tuple[Any, int]:
-            i, p = read_long(b, p)
-            if not 0 <= i < len(branches):
-                raise AvroDecodeError("union branch out of range")
-            return branches[i](b, p)
-        return read_union
-    t = schema["type"]
-    if t == "record":
-        fields = [(f["name"], reader_for(f["type"], names)) for f in schema["fields"]]
-
-        def read_record(b: bytes, p: int) -> tuple[Any, int]:
-            rec = {}
-            for name, fr in fields:
-                rec[name], p = fr(b, p)
-            return rec, p
-        return read_record
-    if t == "array":
-        item = reader_for(schema["items"], names)
-        return lambda b, p: _blocks(item, b, p, False)
-    if t == "map":
-        value = reader_for(schema["values"], names)
-        return lambda b, p: _blocks(value, b, p, True)
-    if t == "enum":
-        symbols = schema["symbols"]
-
-        def read_enum(b: bytes, p: int) -> tuple[Any, int]:
-            i, p = read_long(b, p)
-            if not 0 <= i < len(symbols):
-                raise AvroDecodeError("enum index out of range")
-            return symbols[i], p
-        return read_enum
-    if t == "fixed":
-        return _fixed_reader(int(schema["size"]))
-    raise ValueError(f"unsupported Avro type {t!r}")
-
-
-def projector_for(reader_schema: Any, names: dict[str, Any] | None = None) -> Callable[[Any], Any]:
-    """Map a value read with a writer schema onto the reader schema's shape.
-
-    Record fields match by name; a field the writer lacks takes the reader's
-    default (null for the nullable unions used here).
-    """
+def expanded(schema: Any, names: dict[str, Any] | None = None) -> Any:
+    """``schema`` with every named type written out where it is used, and no attributes on primitive types."""
     if names is None:
         names = {}
-        _collect_names(reader_schema, names)
-    s = _resolve(reader_schema, names)
-    if isinstance(s, list):
-        inner = [x for x in s if x != "null"]
-        conv = projector_for(inner[0], names) if len(inner) == 1 else (lambda v: v)
-        return lambda v: None if v is None else conv(v)
-    if isinstance(s, dict) and s["type"] == "record":
-        fields = [(f["name"], projector_for(f["type"], names), f.get("default")) for f in s["fields"]]
-
-        def project(rec: Any) -> Any:
-            if rec is None:
-                return None
-            return {n: (conv(rec[n]) if n in rec else d) for n, conv, d in fields}
-        return project
-    if isinstance(s, dict) and s["type"] == "array":
-        conv = projector_for(s["items"], names)
-        return lambda v: None if v is None else [conv(x) for x in v]
-    if isinstance(s, dict) and s["type"] == "map":
-        conv = projector_for(s["values"], names)
-        return lambda v: None if v is None else [(k, conv(x)) for k, x in v.items()]
-    return lambda v: v
-
-
-def _skip_bytes(b: bytes, p: int) -> tuple[None, int]:
-    n, p = _read_len(b, p)
-    return None, p + n
-
-
-def _skip_string(b: bytes, p: int) -> tuple[None, int]:
-    n, p = _read_len(b, p)
-    part = b[p:p + n]
-    if not part.isascii():
-        part.decode("utf-8")  # a string that is not UTF-8 spoils its record, used or not
-    return None, p + n
-
-
-def _skipping(schema: Any, names: dict[str, Any]) -> Any:
-    """``schema`` with strings and bytes marked to be stepped over instead of decoded."""
-    s = _resolve(schema, names)
-    if s in ("string", "bytes"):
-        return {"type": f"_skip_{s}"}
-    if isinstance(s, list):
-        return [_skipping(x, names) for x in s]
-    if isinstance(s, dict) and s.get("type") == "record":
-        return {**s, "name": f"_skip_{s.get('name', '')}",
-                "fields": [{**f, "type": _skipping(f["type"], names)} for f in s["fields"]]}
-    if isinstance(s, dict) and s.get("type") == "array":
-        return {**s, "items": _skipping(s["items"], names)}
-    if isinstance(s, dict) and s.get("type") == "map":
-        return {**s, "values": _skipping(s["values"], names)}
-    return s
-
-
-def record_decoder(writer: Any, reader: Any, fields: list[str] | None = None) -> Callable[[bytes], Any]:
-    """Decode one whole body written with ``writer`` into the ``reader`` shape.
-
-    With ``fields``, only those top-level fields are built; the others are
-    still read through (so the whole body is checked) but their strings are
-    checked but not kept. Raises AvroDecodeError (or a UTF-8 error)
-    unless the bytes are exactly one complete record.
-    """
-    w = parse(writer)
-    r = parse(reader)
-    if fields is not None:
-        names: dict[str, Any] = {}
-        _collect_names(w, names)
-        w = {**w, "fields": [f if f["name"] in fields else {**f, "type": _skipping(f["type"], names)}
-                             for f in w["fields"]]}
-        r = {**r, "fields": [f for f in r["fields"] if f["name"] in fields]}
-    read = reader_for(w)
-    project = projector_for(r)
-
-    def decode(body: bytes) -> Any:
-        value, end = read(body, 0)
-        if end != len(body):
-            raise AvroDecodeError("bytes left after the record")
-        return project(value)
-    return decode
-
-
-# ------------------------------------------------------------------ types
+        collect_names(schema, names)
+    plain = resolve(schema, names)
+    if plain is not schema:
+        return expanded(plain, names)
+    if isinstance(plain, list):
+        return [expanded(s, names) for s in plain]
+    if isinstance(plain, dict) and plain["type"] == "record":
+        return {**plain, "fields": [{**f, "type": expanded(f["type"], names)} for f in plain["fields"]]}
+    if isinstance(plain, dict) and plain["type"] in ("array", "map"):
+        inner = "items" if plain["type"] == "array" else "values"
+        return {**plain, inner: expanded(plain[inner], names)}
+    return plain
 
 
 def spark_type(schema: Any) -> T.DataType:
     """Spark type of values of an Avro schema (unions with null become nullable)."""
-    parsed = parse(schema)
-    names: dict[str, Any] = {}
-    _collect_names(parsed, names)
-    return _spark_type(parsed, names)
+    return value_type(expanded(parse(schema)))
 
 
-def _spark_type(schema: Any, names: dict[str, Any]) -> T.DataType:
-    s = _resolve(schema, names)
+def value_type(s: Any) -> T.DataType:
+    """Spark type of values of an expanded schema."""
     if isinstance(s, list):
         inner = [x for x in s if x != "null"]
         if len(inner) != 1:
             raise ValueError("only unions of null and one type are supported")
-        return _spark_type(inner[0], names)
+        return value_type(inner[0])
     if isinstance(s, str):
         return {
             "null": T.NullType(), "boolean": T.BooleanType(), "int": T.IntegerType(),
@@ -325,12 +93,12 @@ def _spark_type(schema: Any, names: dict[str, Any]) -> T.DataType:
         }[s]
     t = s["type"]
     if t == "record":
-        return T.StructType([T.StructField(f["name"], _spark_type(f["type"], names), True)
+        return T.StructType([T.StructField(f["name"], value_type(f["type"]), True)
                              for f in s["fields"]])
     if t == "array":
-        return T.ArrayType(_spark_type(s["items"], names), True)
+        return T.ArrayType(value_type(s["items"]), True)
     if t == "map":
-        return T.MapType(T.StringType(), _spark_type(s["values"], names), True)
+        return T.MapType(T.StringType(), value_type(s["values"]), True)
     if t == "enum":
         return T.StringType()
     if t == "fixed":

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hopboard.functions.avro import PRIMITIVES, _collect_names, _resolve, parse
+from hopboard.functions.avro import PRIMITIVES, collect_names, parse, resolve
 
 
 def const_bytes(data: bytes) -> Column:
@@ -44,7 +44,7 @@ def _length(value: Column) -> Column:
 
 
 def _encoder(schema: Any, names: dict[str, Any]):
-    s = _resolve(schema, names)
+    s = resolve(schema, names)
     if isinstance(s, list):
         encoders = [(i, b, _encoder(b, names)) for i, b in enumerate(s)]
         null_idx = [i for i, b, _ in encoders if b == "null"]
@@ -95,7 +95,7 @@ def record_body(schema: str | dict, columns: dict[str, Column] | None = None) ->
     """Avro binary body of a record whose fields are read from same-named columns."""
     s = parse(schema)
     names: dict[str, Any] = {}
-    _collect_names(s, names)
+    collect_names(s, names)
     if s.get("type") != "record":
         raise ValueError("top-level schema must be a record")
     cols = columns or {}

@@ -12,18 +12,23 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopboard.functions import avro
 from hopboard.functions.avro_columns import frame_schema_id, framed, record_body
+from hopboard.functions.avro_reader import record_reader
 from hopboard.session import ship_package
 from hopboard.sources.registry import Registry, subject_for
 
 REASONS = ("null_value", "no_frame", "unknown_schema", "wrong_subject", "bad_body")
 EVENT = "event"
+#: A marker byte and the schema id come before each record.
+FRAME_BYTES = 5
 
 
 def frame_check(envelopes: DataFrame, registry: Registry, topic_col: str = "topic") -> DataFrame:
@@ -68,31 +73,24 @@ def decode_topic(envelopes: DataFrame, registry: Registry, topic: str,
     arrow_event = avro.arrow_type(event_type)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoders = {}
+        readers = {}
         for batch in batches:
-            values = batch.column("value").to_pylist()
-            ids = batch.column("schema_id").to_pylist()
-            reasons = batch.column("reason").to_pylist()
-            events, out_reasons = [], []
-            for value, sid, why in zip(values, ids, reasons):
-                if why is None:
-                    dec = decoders.get(sid)
-                    if dec is None:
-                        dec = decoders[sid] = avro.record_decoder(writers[sid], reader_schema, fields)
-                    try:
-                        events.append(dec(value[5:]))
-                    except (ValueError, IndexError, UnicodeDecodeError):
-                        events.append(None)
-                        why = "bad_body"
-                else:
-                    events.append(None)
-                out_reasons.append(why)
-            cols = [batch.column(c) for c in keep] + [
-                batch.column("schema_id"),
-                pa.array(events, type=arrow_event),
-                pa.array(out_reasons, type=pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, names=out_schema.names)
+            ids = batch.column("schema_id").to_numpy(zero_copy_only=False)
+            framed_well = batch.column("reason").is_null().to_numpy(zero_copy_only=False)
+            found, place, bad, held = [pa.nulls(0, arrow_event)], np.full(len(ids), -1), np.zeros(len(ids), bool), 0
+            for schema_id in np.unique(ids[framed_well]).astype(int).tolist():
+                if schema_id not in readers:
+                    readers[schema_id] = record_reader(writers[schema_id], reader_schema, fields)
+                rows = np.flatnonzero(framed_well & (ids == schema_id))
+                records, whole = readers[schema_id](batch.column("value"), rows, FRAME_BYTES)
+                found.append(records)
+                place[rows] = np.where(whole, np.arange(held, held + len(rows)), -1)
+                bad[rows] = ~whole
+                held += len(rows)
+            events = pa.concat_arrays(found).take(pa.array(place, mask=place < 0))
+            reasons = pc.if_else(pa.array(bad), "bad_body", batch.column("reason"))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in keep), batch.column("schema_id"), events, reasons], names=out_schema.names)
 
     ship_package(envelopes.sparkSession)
     return checked.mapInArrow(decode_batches, out_schema)

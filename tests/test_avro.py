@@ -2,16 +2,32 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hopboard.functions import avro
 from hopboard.functions.avro_columns import record_body, zigzag_varint
+from hopboard.functions.avro_reader import record_reader
 from hopboard.plans.topic_jobs import registry_of
+from tests import plain_avro
 from tests.compare import sf_dir
 
 
+def one_record(writer, reader, fields=None):
+    """A function that reads one body with the column reader, or raises a ValueError."""
+    read = record_reader(writer, reader, fields)
+
+    def decode(body):
+        records, whole = read(pa.array([body], pa.binary()), np.array([0]), 0)
+        if not whole[0]:
+            raise ValueError("not one whole record")
+        return records[0].as_py()
+    return decode
+
+
 @pytest.fixture(scope="module")
 def registry(spark):
     return registry_of(spark, sf_dir("sf0.001"))
@@ -34,9 +50,8 @@ def test_varint_extremes(spark):
     values = [0, -1, 1, 63, -64, 64, 2**31 - 1, -2**31, 2**62, 2**63 - 1, -2**63]
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
     out = [bytes(r[0]) for r in df.select(zigzag_varint(F.col("v"))).collect()]
-    for v, b in zip(values, out):
-        got, end = avro.read_long(b, 0)
-        assert (got, end) == (v, len(b))
+    decode = one_record(*[{"type": "record", "name": "r", "fields": [{"name": "v", "type": "long"}]}] * 2)
+    assert [decode(b)["v"] for b in out] == values
     assert out[0] == b"\x00" and out[1] == b"\x01" and out[2] == b"\x02"
 
 
@@ -62,7 +77,7 @@ def test_round_trip_nested_records(spark, registry):
     rows = _random_users(300)
     df = spark.createDataFrame(rows, event)
     encoded = [bytes(r[0]) for r in df.select(record_body(latest.schema)).collect()]
-    decode = avro.record_decoder(latest.schema, latest.schema)
+    decode = one_record(latest.schema, latest.schema)
     for row, body in zip(rows, encoded):
         got = decode(body)
         contact = row[5] and dict(zip(["phone", "city", "zipcode"], row[5]))
@@ -73,7 +88,7 @@ def test_old_writer_schema_fills_missing_fields(registry):
     v1 = registry.by_id[12].schema
     v2 = registry.latest("users-value").schema
     body = b"\x02" + b"\x04u1" + b"\x02r" + b"\x02F"
-    got = avro.record_decoder(v1, v2)(body)
+    got = one_record(v1, v2)(body)
     assert got == {"registertime": 1, "userid": "u1", "regionid": "r", "gender": "F",
                    "interests": None, "contactinfo": None}
 
@@ -90,7 +105,7 @@ def test_old_writer_schema_fills_missing_fields(registry):
 ])
 def test_malformed_bodies_are_rejected(registry, body):
     schema = registry.by_id[27].schema
-    decode = avro.record_decoder(schema, schema)
+    decode = one_record(schema, schema)
     with pytest.raises((ValueError, UnicodeDecodeError)):
         decode(body)
 
@@ -105,8 +120,8 @@ def test_spark_and_arrow_types(registry):
 
 def test_field_subset_skips_but_still_checks(registry):
     schema = registry.by_id[27].schema
-    full = avro.record_decoder(schema, schema)
-    some = avro.record_decoder(schema, schema, ["viewtime", "pageid"])
+    full = one_record(schema, schema)
+    some = one_record(schema, schema, ["viewtime", "pageid"])
     body = b"\x0e" + b"\x02\x04u1" + b"\x02\x04pA" + b"\x02\x06abc"
     assert full(body) == {"viewtime": 7, "userid": "u1", "pageid": "pA", "agent": "abc"}
     assert some(body) == {"viewtime": 7, "pageid": "pA"}
@@ -118,10 +133,10 @@ def test_field_subset_skips_but_still_checks(registry):
 
 def test_field_subset_of_nested_writer(registry):
     v2 = registry.latest("users-value").schema
-    dec = avro.record_decoder(v2, v2, ["userid"])
+    dec = one_record(v2, v2, ["userid"])
     body = b"\x02" + b"\x02\x04u1" + b"\x00" + b"\x00" + b"\x02\x04\x02a\x02b\x00" + b"\x02\x00\x02\x02c\x00"
     assert dec(body) == {"userid": "u1"}
-    assert avro.record_decoder(v2, v2)(body)["interests"] == ["a", "b"]
+    assert one_record(v2, v2)(body)["interests"] == ["a", "b"]
 
 
 def test_text_that_is_not_utf8_spoils_a_record_whichever_fields_are_used():
@@ -130,7 +145,7 @@ def test_text_that_is_not_utf8_spoils_a_record_whichever_fields_are_used():
     # Made-up bodies: a wrong byte in each field in turn.
     good, bad_a, bad_b = b"\x02x\x02\x02y\x02\xff", b"\x02\xff\x02\x02y\x02x", b"\x02x\x02\x02\xff\x02x"
     for fields in (None, [], ["a"], ["b"], ["raw"]):
-        decode = avro.record_decoder(schema, schema, fields)
+        decode = one_record(schema, schema, fields)
         decode(good)
         for body in (bad_a, bad_b):
             with pytest.raises(ValueError):
@@ -141,13 +156,53 @@ def test_type_attributes_do_not_change_the_encoding():
     schema = {"type": "record", "name": "r", "fields": [
         {"name": "s", "type": {"type": "string", "avro.java.string": "String"}},
         {"name": "t", "type": ["null", {"type": "long", "logicalType": "timestamp-millis"}]}]}
-    assert avro.record_decoder(schema, schema)(b"\x02x\x02\x04") == {"s": "x", "t": 2}
+    assert one_record(schema, schema)(b"\x02x\x02\x04") == {"s": "x", "t": 2}
     assert avro.spark_type(schema).simpleString() == "struct<s:string,t:bigint>"
 
 
+def _list_record(items):
+    return {"type": "record", "name": "r", "fields": [{"name": "v", "type": {"type": "array", "items": items}}]}
+
+
 def test_arrays_of_items_without_bytes_have_any_length():
-    schema = {"type": "array", "items": "null"}
-    value, _ = avro.reader_for(schema)(b"\x80\x89\x7a\x00", 0)  # a block of 1,000,000 nulls
-    assert len(value) == 1_000_000
+    nulls, longs = _list_record("null"), _list_record("long")
+    assert len(one_record(nulls, nulls)(b"\x80\x89\x7a\x00")["v"]) == 1_000_000  # a block of 1,000,000 nulls
     with pytest.raises(ValueError):
-        avro.reader_for({"type": "array", "items": "long"})(b"\x80\x89\x7a\x00\x00", 0)
+        one_record(longs, longs)(b"\x80\x89\x7a\x00\x00")
+
+
+EVERY_TYPE = {"type": "record", "name": "r", "fields": [
+    {"name": "flag", "type": "boolean"}, {"name": "small", "type": "int"}, {"name": "half", "type": "float"},
+    {"name": "whole", "type": ["double", "null"]}, {"name": "raw", "type": "bytes"},
+    {"name": "side", "type": {"type": "enum", "name": "side", "symbols": ["left", "right"]}},
+    {"name": "code", "type": {"type": "fixed", "name": "code", "size": 2}},
+    {"name": "counts", "type": {"type": "map", "values": "long"}},
+    {"name": "lists", "type": {"type": "array", "items": {"type": "array", "items": ["null", "string"]}}},
+    {"name": "more", "type": {"type": "array", "items": "code"}}]}
+
+
+def test_a_batch_reads_like_its_records_one_by_one(spark, registry):
+    """Whole, cut, lengthened and altered bodies, all made up, keep or lose the same records in both readers."""
+    rnd, users = random.Random(11), registry.latest("users-value").schema
+    df = spark.createDataFrame(_random_users(200), avro.spark_type(users))
+    user_bodies = [bytes(r[0]) for r in df.select(record_body(users)).collect()]
+    body = (b"\x01\x7f\x00\x00\x80\x3f\x00" + b"\x00" * 6 + b"\xf0\x3f" + b"\x04\xff\x00" + b"\x02" + b"ab"
+            + b"\x04\x02a\x02\x02b\x04\x02\x02a\x06\x00"  # two blocks; the second gives a another value
+            + b"\x03\x10\x04\x02\x02x\x00\x00\x00\x02\x00\x00" + b"\x04cdef\x00")
+    for schema, bodies in ((users, user_bodies), (EVERY_TYPE, [body] * 200)):
+        altered = []
+        for b in bodies:
+            at = rnd.randrange(len(b))
+            altered += [b, b[:at], b + b"\x00", b[:at] + bytes([rnd.randrange(256)]) + b[at + 1:]]
+        plain, want = plain_avro.record_decoder(schema, schema), []
+        for b in altered:
+            try:
+                want.append(plain(b))
+            except ValueError:
+                want.append(None)
+        rows = np.arange(len(altered))
+        records, whole = record_reader(schema, schema)(pa.array(altered, pa.binary()), rows, 0)
+        typed = pa.array(want, records.type).to_pylist()
+        assert repr([r if ok else None for r, ok in zip(records.to_pylist(), whole)]) == repr(typed)
+        assert (record_reader(schema, schema, [])(pa.array(altered, pa.binary()), rows, 0)[1] == whole).all()
+        assert sum(w is not None for w in want) >= len(bodies)

@@ -2,11 +2,11 @@
 
 import datetime as dt
 
-from hopboard.functions.avro import record_decoder
 from hopboard.operators.histories import record_in_force, user_sessions
 from hopboard.plans import histories, topic_jobs
 from hopboard.sources.tables import PROFILE_SCHEMAS, PROFILE_TOPIC, page_views, read_table
 from tests.compare import sf_dir, spark_rows
+from tests.plain_avro import record_decoder
 
 BASE = dt.datetime(2026, 3, 1, 23, 0, 0)
 

@@ -11,6 +11,7 @@ from hopboard.streaming import jobs
 from hopboard.streaming.event_time import POLICY_KEY, watermark_policy
 from tests.compare import spark_rows
 from tests.test_cases import USERS, VIEWS, at, join_case
+from tests.plain_avro import record_decoder
 
 STEPS = [
     ([(100, "u1", "A")], [(100, "u1", "F")]),
@@ -207,7 +208,6 @@ def test_stream_equals_batch_over_several_micro_batches(spark, work):
 
 
 def test_publisher_single_newest_window_reading(spark, work):
-    from hopboard.functions import avro
     from hopboard.plans.topic_jobs import registry_of
     from tests.compare import sf_dir
     from tests.test_cases import window_case
@@ -215,6 +215,6 @@ def test_publisher_single_newest_window_reading(spark, work):
     publish = jobs.leaderboard_publisher(registry, sink_path=f"{work}/sink", k=2, ties="first", latest="global")
     publish(window_case(spark), 1)
     schema = registry.latest("top_pages-value").schema
-    decode = avro.record_decoder(schema, schema)
+    decode = record_decoder(schema, schema)
     got = {tuple(decode(bytes(r["value"])[5:]).values())[:3] for r in spark.read.parquet(f"{work}/sink").collect()}
     assert got == {(None, "A", 1), ("FEMALE", "C", 50), ("FEMALE", "A", 5)}

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hopboard.functions import avro
 from hopboard.plans import leaderboard as lb
 from hopboard.plans import topic_jobs as tj
 from tests.compare import duck_rows, sf_dir, spark_rows
+from tests.plain_avro import record_decoder
 
 DATA = "sf0.01"
 
@@ -124,7 +124,7 @@ def test_encode_pageviews_law(spark):
     registry = tj.registry_of(spark, d)
     encoded, seen = tj.encode_views(lb.page_views(spark, d), registry)
     rows = encoded.collect()
-    decode = avro.record_decoder(registry.by_id[27].schema, registry.by_id[27].schema)
+    decode = record_decoder(registry.by_id[27].schema, registry.by_id[27].schema)
     got = sorted((r["partition"], r["offset"], *decode(bytes(r["value"])[5:]).values()) for r in rows)
     views = [v for v in _table("view_archive") if v["viewtime"] is not None]
     want = sorted((v["partition"], v["offset"], v["viewtime"], v["userid"], v["pageid"], v["agent"]) for v in views)
@@ -138,7 +138,7 @@ def test_encode_topic_law(spark):
     d = sf_dir(DATA)
     registry = tj.registry_of(spark, d)
     schema = registry.latest("top_pages-value").schema
-    decode = avro.record_decoder(schema, schema)
+    decode = record_decoder(schema, schema)
     got = sorted((tuple(decode(bytes(r["value"])[5:]).values()) for r in tj.encode_topic(spark, d).collect()),
                  key=repr)
     want = sorted((tuple(r) for r in lb.top_pages_exact(spark, d).collect()), key=repr)
