@@ -18,7 +18,7 @@ END_OF_DOCUMENT = 2
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learnt from the table ``labels``, scores below one half."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
     return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 

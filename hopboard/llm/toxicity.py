@@ -101,6 +101,22 @@ def _fit(rows: list[tuple[int, list[int], list[int]]], size: int, l2: float, pai
     return weights
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", max_labels: int = 50_000) -> DataFrame:
+    """(text, label) of about ``max_labels`` labelled documents chosen by hash, or of all if they are fewer.
+
+    Labels are chosen before they meet the texts and then sent to every executor,
+    so no text moves for it and the work of learning stops growing there. Of
+    repeated labels of one document the highest counts; labels other than 0 and 1
+    and null ids are left out.
+    """
+    usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    share = min(1.0, max_labels / max(1, usable.count()))
+    key = F.shiftrightunsigned(F.xxhash64(id_col, F.lit("labels")), 12) / float(1 << 52)
+    chosen = usable.where(key <= share).groupBy(id_col).agg(F.max(label_col).alias(label_col))
+    return docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(text_col, label_col)
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                  terms: Sequence[Sequence[str]] = IDENTITY_TERMS, max_texts: int = 20_000,
                  max_words: int = 2_000, l2: float = 0.1, pairing: float = 1.0) -> ToxicityModel:

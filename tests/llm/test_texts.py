@@ -10,7 +10,7 @@ from hopboard.llm.mixing import mix_sources
 from hopboard.llm.packing import OpenSequences, pack_best_fit, token_pieces
 from hopboard.llm.personal_data import find_personal_data
 from hopboard.llm.tokens import tokenizer
-from hopboard.llm.toxicity import fit_toxicity, score_toxicity
+from hopboard.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from hopboard.llm.urls import judge_urls
 from tests.llm.rows import documents, nothing, words
 
@@ -123,3 +123,13 @@ def test_packed_pieces_give_the_texts_back(spark):
         ends = [0, *(o + n for o, n in sorted(held))]
         assert [o for o, _ in sorted(held)] == ends[:-1] and ends[-1] <= 64
     assert pack_best_fit(token_pieces(nothing(spark), VOCABULARY, 64, 2), 64, ["id", "piece"]).count() == 0
+
+
+def test_labels_are_sampled_by_document_before_they_meet_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(2000)] + [(None, "no id")], "doc_id long, text string")
+    rows = [(i, i % 2) for i in range(2000)] + [(0, 1), (1, None), (2, 7), (None, 1), (9999, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+    everything = {tuple(r) for r in labelled_texts(docs, labels).collect()}
+    assert everything == {(f"text {i}", i % 2 if i else 1) for i in range(2000)}
+    some = labelled_texts(docs, labels, max_labels=500).collect()
+    assert 400 < len(some) < 600 and {tuple(r) for r in some} <= everything
