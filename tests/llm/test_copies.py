@@ -100,3 +100,22 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     assert {(r.id, r.first_id) for r in found} == {(1, 1), (4, 1)}
     assert all(texts[r.id][r.start:r.end] in passage for r in found)
     assert repeated_passages(nothing(spark)).count() == 0
+
+
+def test_a_passage_stands_whole_in_its_first_document(spark):
+    passage, parts = " ".join(words(40, 60)), " ".join(words(41, 60))
+    cuts = chunk_ends(passage.encode()).tolist()
+    at = next(a for a, b in zip(cuts[1:], cuts[2:]) if b - a < 60)
+    middle = next(cut for cut in chunk_ends(parts.encode()).tolist() if cut > 90)
+    one, two = parts[middle - 90:middle], parts[middle - 16:middle + 74]
+    texts = [passage[at - 16:at + 70],  # too little of the passage to be its first document
+             one, two, one + two[16:],  # two short parts, each from another document
+             passage, passage, passage[:200], "again " * 90, "again " * 90]
+    texts = [f"{' '.join(words(50 + i, 20))} {text} {' '.join(words(70 + i, 20))}" for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = repeated_passages(docs).collect()
+    assert {(r.id, r.first_id) for r in found} == {(4, 4), (5, 4), (6, 4), (7, 7), (8, 7)}
+    for r in found:
+        part = texts[r.id][r.start:r.end]
+        assert len(part) >= 100 and part in texts[r.first_id] and sum(part in text for text in texts) > 1
+    assert all(max(r.end - r.start for r in found if r.id == i) > len(passage) - 100 for i in (5, 8))
