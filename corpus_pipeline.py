@@ -34,9 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: a document taken twice stands there twice."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select(
-        F.col("id").alias("_taken"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(taken, F.col("doc_id") == F.col("_taken")).select(*docs.columns)
+    return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,6 +47,19 @@ def _odds(probability: Column) -> Column:
     return probability / (1 - probability)
 
 
+def _rank(id_col: str, source_col: str, seed: int) -> Column:
+    """Random odds over inclusion odds, from 0 to 1; ``ratio`` and ``copies`` are the source's."""
+    random = (F.shiftrightunsigned(F.xxhash64(id_col, source_col, F.lit(seed)), 12) + 0.5) / float(1 << 52)
+    rank = _odds(random) / _odds(F.col("ratio") - F.col("copies"))
+    return rank / (1 + rank)
+
+
+def _times(id_col: str, source_col: str, seed: int) -> Column:
+    """How often a row is taken, from its id and its source's row of the plan."""
+    extra = F.when(F.col("ratio") > F.col("copies"), _rank(id_col, source_col, seed) <= F.col("end"))
+    return F.col("copies") + F.coalesce(extra, F.lit(False)).cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 seed: int = 0, id_col: str = "doc_id", source_col: str = "source",
                 text_col: str = "text") -> DataFrame:
@@ -65,23 +78,48 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sorted; only the documents of the step where the sample ends are put in
     order. Sizes are stored in the shared folder, so texts are read once.
     """
+    sized = _sizes(docs, id_col, source_col, text_col)
+    plan = _plan(sized, weights, share, most, seed)
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "id", "source", "size", "source_size", "target", _times("id", "source", seed).alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
+                    seed: int = 0, id_col: str = "doc_id", source_col: str = "source",
+                    text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` as often as ``mix_sources`` takes it; columns unchanged.
+
+    Each row is judged by itself, so repeated rows and rows without an id are
+    taken as often as they were counted, and no text is shuffled.
+    """
+    plan = _plan(_sizes(docs, id_col, source_col, text_col), weights, share, most, seed)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
+    times = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "row", _times("id", "source", seed).alias("times"))
+    return times.select("row", F.explode(F.array_repeat(F.lit(True), F.col("times")))).select("row.*")
+
+
+def _sizes(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
+    """(id, source, size) of every row, stored in the shared folder."""
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = cut_lineage(sized, "mixing")
+    return cut_lineage(sized, "mixing")
+
+
+def _plan(sized: DataFrame, weights: Sequence[float], share: float, most: float, seed: int) -> DataFrame:
+    """(of, source_size, target, ratio, copies, wanted, end) per source; ``end`` is the last rank of its sample."""
     targets = source_targets(sized, weights, share, most).withColumn(
         "ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     ).withColumn("copies", F.floor("ratio").cast("int")).withColumn(
         "wanted", F.col("target") - F.col("copies") * F.col("source_size"))
     targets = cut_lineage(targets, "mixing")
 
-    random = (F.shiftrightunsigned(F.xxhash64("id", "source", F.lit(seed)), 12) + 0.5) / float(1 << 52)
-    rank = _odds(random) / _odds(F.col("ratio") - F.col("copies"))
     same_source = F.col("source").eqNullSafe(F.col("of"))
     partly = targets.where(F.col("ratio") > F.col("copies"))
     ranked = (
         sized.join(partly.withColumnRenamed("source", "of"), same_source)
-        .withColumn("rank", rank / (1 + rank))
+        .withColumn("rank", _rank("id", "source", seed))
         .select("source", "id", "size", "wanted", "rank", F.floor(F.col("rank") * STEPS).alias("step"))
     )
     in_source = Window.partitionBy("source")
@@ -102,11 +140,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         F.col("last") / STEPS - 1e-15)
     ends = ends.select(F.col("source").alias("of"), end.alias("end"))
     plan = targets.join(ends, same_source, "left").drop("of")
-    plan = cut_lineage(plan, "mixing").withColumnRenamed("source", "of")
-
-    fraction = F.col("ratio") - F.col("copies")
-    own_rank = _odds(random) / _odds(fraction)
-    extra = F.when(fraction > 0, own_rank / (1 + own_rank) <= F.col("end"))
-    return sized.join(plan, same_source, "left").select(
-        "id", "source", "size", "source_size", "target",
-        (F.col("copies") + F.coalesce(extra, F.lit(False)).cast("int")).alias("copies"))
+    return cut_lineage(plan, "mixing").withColumnRenamed("source", "of")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hopboard.llm.mixing import mix_sources
 from hopboard.llm.packing import OpenSequences, pack_best_fit, token_pieces
 from hopboard.llm.personal_data import find_personal_data
@@ -86,6 +87,22 @@ def test_mix_meets_targets(spark):
     assert mix_sources(nothing(spark)).count() == 0
 
 
+def test_mixed_rows_are_taken_as_often_as_they_were_counted(spark):
+    rows = [(i, "w " * (1 + i % 9), "ab"[i % 2], i) for i in range(300)]
+    rows += [(7, "w w w", "b", 1000)] * 3 + [(None, "w w", "a", 2000), (None, None, None, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    counted, taken = defaultdict(int), defaultdict(int)
+    for r in mix_sources(docs).collect():
+        counted[r.id, r.source] += r.copies
+    out = corpus_pipeline.mix_sources(spark, docs, "")
+    assert out.columns == docs.columns
+    for r in out.collect():
+        taken[r.doc_id, r.source] += 1
+    assert taken == {key: times for key, times in counted.items() if times}
+    assert taken[None, "a"] > 0 and taken[7, "b"] <= 8
+    assert corpus_pipeline.mix_sources(spark, nothing(spark), "").count() == 0
+
+
 def test_token_ids_equal_the_library():
     texts = ["", "a  b\n\n c", "don't 123 $$$ Köln ünï", "日本語 text x", "<|endoftext|> x", "Of " * 300, "x" * 3000, "\t \r\n" * 20]
     plain, own = Tokenizer.from_file(VOCABULARY), tokenizer(VOCABULARY)
