@@ -93,6 +93,22 @@ def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _repeats(docs: DataFrame, edits: int, least: int, id_col: str, text_col: str) -> DataFrame:
+    """``repeated_lines`` with each line's hash."""
+    lines = document_lines(docs, id_col, text_col)
+    classes = connected_components(_near_pairs(lines, edits, least), "a", "b")
+    places = lines.select("id", "line_no", "line_hash").join(
+        classes.withColumnRenamed("node", "line_hash"), "line_hash", "left"
+    ).select("id", "line_no", "line_hash", F.coalesce("component", "line_hash").alias("class"))
+    firsts = (
+        places.groupBy("class").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("lines"))
+        .where("lines > 1")
+    )
+    return places.join(firsts, "class").select(
+        "id", "line_no", "line_hash", F.col("first.id").alias("first_id"),
+        F.col("first.line_no").alias("first_line_no"))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, line_no, first_id, first_line_no): every line whose class occurs more than once.
@@ -103,17 +119,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
     listed too. Blank lines, null and empty texts and rows without an id have no
     part in it; rows that share an id count as one document.
     """
-    lines = document_lines(docs, id_col, text_col)
-    classes = connected_components(_near_pairs(lines, edits, least), "a", "b")
-    places = lines.select("id", "line_no", "line_hash").join(
-        classes.withColumnRenamed("node", "line_hash"), "line_hash", "left"
-    ).select("id", "line_no", F.coalesce("component", "line_hash").alias("class"))
-    firsts = (
-        places.groupBy("class").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("lines"))
-        .where("lines > 1")
-    )
-    return places.join(firsts, "class").select(
-        "id", "line_no", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_line_no"))
+    return _repeats(docs, edits, least, id_col, text_col).drop("line_hash")
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
@@ -122,12 +128,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
 
     A document of which only blank lines would remain is dropped: all it says
     stands elsewhere. Texts that were null or blank before stay as they are.
+    Where different texts share an id, each loses only its own repeated lines.
     """
-    repeats = repeated_lines(docs, edits, least, id_col, text_col).where(
+    repeats = _repeats(docs, edits, least, id_col, text_col).where(
         "id != first_id or line_no != first_line_no")
-    dropped = repeats.groupBy(F.col("id").alias("_of")).agg(F.collect_set("line_no").alias("_dropped"))
+    dropped = repeats.groupBy(F.col("id").alias("_of")).agg(
+        F.collect_set(F.xxhash64("line_no", "line_hash")).alias("_dropped"))
     kept = F.array_join(
-        F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
+        F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_dropped", F.xxhash64(i, F.xxhash64(line)))),
+        "\n")
     joined = docs.join(dropped, docs[id_col] == F.col("_of"), "left")
     text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept)
     return (

@@ -79,6 +79,12 @@ def test_repeated_lines_stay_where_they_are_first(spark):
     assert drop_repeated_lines(nothing(spark)).count() == repeated_lines(nothing(spark)).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeated_lines(spark):
+    docs = spark.createDataFrame([(0, "said before"), (1, "said before\nown one"), (1, "only here\nown two")],
+                                 "doc_id long, text string")
+    assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["only here\nown two", "own one", "said before"]
+
+
 def test_chunks_resist_insertions():
     passage = " ".join(words(9, 80)).encode()
     one, two = b"before it " + passage, b"something longer stands here " + passage
