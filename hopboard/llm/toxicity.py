@@ -1,7 +1,8 @@
 """Toxicity scores by a word classifier that is penalised for reacting to identity terms.
 
-Words are screened by how strongly they go with the label over all labelled
-texts. A logistic model over the screened words is then fitted with a
+Words are screened by how strongly they go with the label over the labelled
+texts given; ``labelled_texts`` gives a bounded sample of them, so a word too rare
+in the sample is not learnt. A logistic model over the screened words is then fitted with a
 counterfactual penalty: each training text that names a group is paired with
 the same text about another group, and the squared difference of the two
 scores is added to the loss. Naming a group thus stops counting for or against
@@ -122,8 +123,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                  max_words: int = 2_000, l2: float = 0.1, pairing: float = 1.0) -> ToxicityModel:
     """Learn a model from texts labelled 0 or 1; rows with another label or none are left out.
 
-    All labelled texts, repeated ones once, count towards the screening of
-    words. The weights of the ``max_words`` strongest words are fitted on
+    All rows of ``labelled``, repeated texts once, count towards the screening of
+    words; labels that ``labelled_texts`` did not choose have no part in it. The weights of the ``max_words`` strongest words are fitted on
     ``max_texts`` texts at most, chosen by hash, of which the process that runs
     the job receives only these words' numbers. ``pairing`` weighs the
     counterfactual penalty. With labels of one kind only, or none, every text
