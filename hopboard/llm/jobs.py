@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopboard.llm import (hamming, lines, mixing, near_copies, neighbours, packing, passages, personal_data,
-                          toxicity, urls)
+from hopboard.llm import (divergence, hamming, hard_negatives, lines, mixing, near_copies, neighbours, ngram_join,
+                          packing, passages, personal_data, toxicity, urls)
 from hopboard.sources.tables import read_table
 
 #: Host, path and action of the site's URL rules.
@@ -106,3 +106,30 @@ def near_equal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that occurs more than once, equal or within two edits, and where it occurs first."""
     return lines.repeated_lines(read_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "line_no", F.col("first_id").alias("first_doc_id"), "first_line_no")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each language's sources lies apart, and the 50 words each source overuses most."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 100th vector and each of its five positives, rows of other labels that score nearly as high.
+
+    Components count as whole 256ths. Every seventh row is given the next label, so
+    that anchors also meet rows of their own cluster under another label.
+    """
+    whole = F.transform("embedding", lambda x: F.when(
+        F.abs(x) < float("inf"), F.floor(256 * x.cast("double")).cast("double")))
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", relabelled.alias("label"), whole.alias("embedding"))
+    return hard_negatives.mine_hard_negatives(vectors, every=100).select(
+        "anchor_id", "positive_id", "rank", "negative_id", F.col("positive_score").cast("long"),
+        F.col("negative_score").cast("long"))
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are 85 % alike or more, directly or over others."""
+    groups = ngram_join.similar_documents(read_table(spark, data_dir, "documents"), width=4, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")

@@ -1,13 +1,9 @@
 """Near-copies of documents: circulant MinHash bands propose, exact Jaccard similarity confirms.
 
-1. Every text becomes its set of word shingles, a signature and band keys.
-   Texts with the same set are one class, stood for by its smallest id.
-2. Classes that share a band key hang together; their connected components are
-   the candidate groups.
-3. Inside a candidate group every pair of classes that is not yet connected is
-   compared: first by signature, then on the full sets. Groups beyond
-   ``BLOCK`` members are split into blocks and compared block by block, so no
-   task holds a whole group, and only links that join two parts are emitted.
+Every text becomes its set of word shingles, a signature and band keys. Texts
+with the same set are one class, stood for by its smallest id. Classes that share
+a band may be near-copies; ``links`` confirms them on the full sets, after packed
+signatures have sorted out pairs that are clearly less alike.
 """
 
 from __future__ import annotations
@@ -15,17 +11,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm import shingles
-from hopboard.llm.components import connected_components
-from hopboard.llm.groups import sorted_groups
+from hopboard.llm.links import document_components, linked_components
 from hopboard.session import cut_lineage, ship_package
 
-BLOCK = 256
 #: Signatures of a pair at the threshold agree in this much less than the threshold about once in 100,000 pairs.
 SIGNATURE_MARGIN = 0.15
 
@@ -33,51 +26,31 @@ SIGNATURE_MARGIN = 0.15
 def _features(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, keys = [], [], []
+            counts, digests, keys, packed = [], [], [], []
             for text in batch.column("text"):
                 found = shingles.shingle_set(text.as_py(), width)
+                sig = shingles.signature(found) if len(found) else None
                 counts.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                keys.append(shingles.band_keys(shingles.signature(found)) if len(found) else None)
+                keys.append(shingles.band_keys(sig) if len(found) else None)
+                packed.append(shingles.packed_signature(sig) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "digest", "bands"],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(packed, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "bands", "signature"],
             )
     return run
 
 
-class _Parts:
-    """Which members of one group are already connected."""
+def _agreeing(one: Column, other: Column) -> Column:
+    """How many coordinates of two packed signatures agree in their lowest four bits."""
+    def differing(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
-    def __init__(self, size: int):
-        self.part = np.arange(size)
-
-    def join(self, a: int, b: int) -> None:
-        self.part[self.part == self.part[b]] = self.part[a]
-
-
-def _group_links(width: int, percent: int):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, low, high), rows in sorted_groups(batches, ["group", "low_block", "high_block"]):
-            sets = [shingles.shingle_set(row["text"], width) for row in rows]
-            sigs = np.array([shingles.signature(s) for s in sets])
-            sizes = np.array([len(s) for s in sets])
-            blocks = np.array([row["block"] for row in rows])
-            parts, links = _Parts(len(rows)), []
-            for a in range(len(rows)):
-                alike = (sigs[a] == sigs[a + 1:]).mean(axis=1) >= percent / 100 - SIGNATURE_MARGIN
-                alike &= 100 * np.minimum(sizes[a], sizes[a + 1:]) >= percent * np.maximum(sizes[a], sizes[a + 1:])
-                if low != high:
-                    alike &= blocks[a] != blocks[a + 1:]
-                for b in np.flatnonzero(alike) + a + 1:
-                    if parts.part[a] != parts.part[b] and shingles.similar(sets[a], sets[b], percent):
-                        parts.join(a, b)
-                        links.append((rows[a]["id"], rows[b]["id"]))
-            if links:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-    return run
+    return F.aggregate(F.zip_with(one, other, differing), F.lit(shingles.COORDINATES), lambda left, n: left - n)
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,40 +71,24 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     features = texts.mapInArrow(
-        _features(width), "id long, n_shingles long, digest binary, bands array<long>")
+        _features(width), "id long, n_shingles long, digest binary, bands array<long>, signature array<long>")
     features = cut_lineage(features, "near-copies")
 
-    classes = (
-        features.where("digest is not null and id is not null").groupBy("digest")
-        .agg(F.min(F.struct("id", "bands")).alias("first"))
-        .select("digest", F.col("first.id").alias("class"), F.col("first.bands").alias("bands"))
-    )
+    classes = features.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("class"))
     classes = cut_lineage(classes, "near-copies")
-    banded = classes.select("class", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-    met = banded.join(shared.where("least < most").select("band", "least"), "band")
-    groups = connected_components(met, "class", "least").withColumnRenamed("component", "group")
-    groups = cut_lineage(groups, "near-copies")
-
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (
-        texts.join(groups.join(blocks, "group").withColumnRenamed("node", "id"), "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("group", F.least("block", "other").alias("low_block"),
-                F.greatest("block", "other").alias("high_block"), "block", "id", "text")
-    )
-    key = ["group", "low_block", "high_block"]
-    links = members.repartition(*key).sortWithinPartitions(*key).mapInArrow(
-        _group_links(width, percent), "a long, b long")
-    found = connected_components(links, "a", "b").withColumnRenamed("node", "class")
-
-    return (
-        features.select("id", "n_shingles", "digest")
-        .join(classes.select("digest", "class"), "digest", "left")
-        .join(found, "class", "left")
-        .select("id", "n_shingles", F.coalesce("component", "class", "id").alias("component_id"))
-    )
+    firsts = features.join(classes.select("digest", F.col("class").alias("id")), ["digest", "id"])
+
+    def may_link(one: Column, other: Column) -> Column:
+        alike = 100 * F.least(one["n_shingles"], other["n_shingles"]) >= percent * F.greatest(
+            one["n_shingles"], other["n_shingles"])
+        least = shingles.COORDINATES * (percent / 100 - SIGNATURE_MARGIN)
+        return alike & (_agreeing(one["signature"], other["signature"]) >= least)
+
+    found = linked_components(
+        firsts.select("id", F.explode("bands").alias("key")), texts, firsts.select("id", "n_shingles", "signature"),
+        width, percent, may_link, least_shared=lambda one, other: F.lit(1))
+
+    return document_components(features, classes, found)
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
