@@ -1,7 +1,7 @@
 """How far the sources of a language differ in their words, from counts that are exact.
 
 1. Tasks read the documents once and build postings, (language, term, source) with
-   their counts, in memory. A full block is written out as a run sorted by term.
+   their counts, in memory. A full block is written out, one run sorted by term for every source.
 2. The shuffle deals the runs over hash shards of the terms. Each shard merges its
    runs by Spark's external sort, and adjacent postings add up to frequencies.
 3. Two sources differ most simply where neither has a term: there only their base
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hopboard.session import cut_lineage, ship_package
 
 #: Postings that a task holds before it writes a run.
-BLOCK = 1 << 19
+BLOCK = 1 << 20
 #: Bytes of a text that are cut into terms at a time.
 PIECE = 1 << 20
 #: Sources of a language that are compared in one table; more are compared table by table.
@@ -44,14 +44,17 @@ def _terms(text: bytes) -> Iterator[list[bytes]]:
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, docs = defaultdict(Counter), defaultdict(Counter)
 
-    def run() -> Iterator[pa.RecordBatch]:
-        postings = sorted((lang, term, source, count, docs[lang, source][term])
-                          for (lang, source), terms in counts.items() for term, count in terms.items())
-        types = [pa.string(), pa.binary(), pa.string(), pa.int64(), pa.int64()]
-        for start in range(0, len(postings), 1 << 16):
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*postings[start:start + (1 << 16)]), types)]
-            columns[1] = columns[1].cast(pa.string())
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "source", "count", "docs"])
+    # A term's documents are counted per language and go out with the first of its sources.
+    def runs() -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            order, in_docs = sorted(terms), docs[lang]
+            for start in range(0, len(order), 1 << 16):
+                some = order[start:start + (1 << 16)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(some)), pa.array(some, pa.binary()).cast(pa.string()), pa.repeat(source, len(some)),
+                     pa.array([terms[t] for t in some], pa.int64()),
+                     pa.array([in_docs.pop(t, 0) for t in some], pa.int64())],
+                    ["lang", "term", "source", "count", "docs"])
         counts.clear()
         docs.clear()
 
@@ -64,10 +67,10 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.update(terms)
             # The empty term stands for the group itself, which may have no other.
             counts[group][b""] = 0
-            docs[group].update(seen)
+            docs[group[0]].update(seen)
         if sum(map(len, counts.values())) >= BLOCK:
-            yield from run()
-    yield from run()
+            yield from runs()
+    yield from runs()
 
 
 def _corrections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +106,15 @@ def _corrections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals[:] = 0
 
     for batch in batches:
-        for row in batch.to_pylist():
-            of = row["lang"], row["low_tile"], row["high_tile"]
-            if (of, row["term"]) != (table, term):
+        columns = [batch.column(c).to_pylist() for c in ("lang", "low_tile", "high_tile", "term", "tile", "source", "rate", "base")]
+        for lang, low_tile, high_tile, of_term, *posting in zip(*columns):
+            of = lang, low_tile, high_tile
+            if of_term != term or of != table:
                 close_term()
                 if table is not None and of != table:
                     yield from close_table()
-                table, term = of, row["term"]
-            held.append((row["tile"], row["source"], row["rate"], row["base"]))
+                table, term = of, of_term
+            held.append(posting)
     close_term()
     if table is not None:
         yield from close_table()
@@ -139,10 +143,10 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top: int = 50, text_col
     ship_package(docs.sparkSession)
     read = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in
                          ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    of_term, group = Window.partitionBy("lang", "term"), ["lang", "source"]
+    of_term, group = Window.partitionBy("term", "lang"), ["lang", "source"]
     postings = (
         read.mapInArrow(_runs, "lang string, term string, source string, count long, docs long")
-        .repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
+        .repartition("term", "lang").sortWithinPartitions("term", "lang", "source")
         .withColumn("docs", F.sum("docs").over(of_term)).where((F.col("docs") >= least_docs) | (F.col("term") == ""))
         .groupBy("lang", "term", "source").agg(F.sum("count").alias("count"))
         .withColumn("in_lang", F.sum("count").over(of_term))

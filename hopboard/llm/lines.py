@@ -10,14 +10,16 @@ banded edit distance. All of it is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm.components import connected_components
-from hopboard.session import cut_lineage
+from hopboard.session import cut_lineage, run_dir
 
-#: Shared keys up to this many are sent to every executor (16 bytes each); more are joined by shuffling.
-BROADCAST_ROWS = 500_000
+#: Lines that meet under one key are dealt over tasks in parts of this many.
+PART = 4096
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -55,9 +57,9 @@ def _looked_up(line: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, marked for broadcast if its rows are few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
 
 
 def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -70,26 +72,35 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
     """(a, b): hashes of different lines within ``edits`` edits, both of ``least`` characters or more.
 
-    The keys are first only counted, which combines repeated lines before any
-    shuffle. The few keys that different lines share are then looked up again,
-    this time with the lines, and a pair leaves the join only if its edit
-    distance holds: many versions of one line do not list their pairs.
+    The keys are computed once and stored. Few of them are shared by different
+    lines; only those lines are fetched, and a pair leaves the join only if its
+    edit distance holds: many versions of one line do not list their pairs.
     """
     length = F.length("line")
     keys = F.array(*_offered(F.col("line"), length, edits), *_looked_up(F.col("line"), length, edits))
-    keyed = lines.where(length >= least).select("line", "line_hash", F.posexplode(keys).alias("at", "key")).select(
-        "line", "line_hash", "key", F.when(F.col("at") <= edits, 1).otherwise(2).alias("side"))
+    keyed = lines.where(length >= least).select("line_hash", F.posexplode(keys).alias("at", "key")).select(
+        "line_hash", "key", F.when(F.col("at") <= edits, 1).otherwise(2).cast("byte").alias("side"))
+    folder = run_dir(lines.sparkSession, "lines")
+    keyed.write.parquet(folder)
+    keyed = lines.sparkSession.read.parquet(folder)
     shared = (
         keyed.groupBy("key")
         .agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most"), F.bit_or("side").alias("sides"))
         .where("least < most and sides = 3").select("key")
     )
-    shared = _small(cut_lineage(shared, "lines"))
     met = cut_lineage(keyed.join(shared, "key").distinct(), "lines")
-    offered = met.where("side = 1").select("key", F.col("line").alias("one"), F.col("line_hash").alias("a"))
-    looked_up = met.where("side = 2").select("key", F.col("line").alias("other"), F.col("line_hash").alias("b"))
+    parts = met.where("side = 1").groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    texts = lines.join(met.select("line_hash").distinct(), "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
+    met = cut_lineage(met.join(parts, "key").join(texts, "line_hash"), "lines")
+    offered = met.where("side = 1").select(
+        "key", F.pmod(F.xxhash64("line_hash"), "parts").cast("int").alias("part"), F.col("line").alias("one"),
+        F.col("line_hash").alias("a"))
+    looked_up = met.where("side = 2").select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("line").alias("other"),
+        F.col("line_hash").alias("b"))
     near = (F.col("a") != F.col("b")) & (F.levenshtein("one", "other", edits) >= 0)
-    pairs = offered.join(looked_up, (offered["key"] == looked_up["key"]) & near)
+    together = (offered["key"] == looked_up["key"]) & (offered["part"] == looked_up["part"])
+    pairs = offered.join(looked_up, together & near)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -133,12 +144,18 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
     repeats = _repeats(docs, edits, least, id_col, text_col).where(
         "id != first_id or line_no != first_line_no")
     dropped = repeats.groupBy(F.col("id").alias("_of")).agg(
-        F.collect_set(F.xxhash64("line_no", "line_hash")).alias("_dropped"))
-    kept = F.array_join(
-        F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_dropped", F.xxhash64(i, F.xxhash64(line)))),
-        "\n")
+        F.sort_array(F.collect_set(F.struct("line_no", "line_hash"))).alias("_dropped"))
     joined = docs.join(dropped, docs[id_col] == F.col("_of"), "left")
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept)
+
+    def without_dropped(lines: Column) -> Column:
+        places = F.transform(F.filter(
+            "_dropped", lambda d: F.xxhash64(F.get(lines, d["line_no"])) == d["line_hash"]), lambda d: d["line_no"])
+        return _once(places, lambda at: F.array_join(F.flatten(F.zip_with(
+            F.concat(F.array(F.lit(0)), F.transform(at, lambda place: place + 1)), F.concat(at, F.array(F.size(lines))),
+            lambda start, end: F.slice(lines, start + 1, end - start))), "\n"))
+
+    # What stays are the stretches between dropped lines, so a text costs its length however many it loses.
+    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(_once(F.split(text_col, "\n", -1), without_dropped))
     return (
         joined.withColumn(text_col, text).where(F.col("_dropped").isNull() | (F.trim(F.translate(text_col, "\n\r\t", "   ")) != ""))
         .select(*docs.columns)

@@ -125,3 +125,11 @@ def test_a_passage_stands_whole_in_its_first_document(spark):
         part = texts[r.id][r.start:r.end]
         assert len(part) >= 100 and part in texts[r.first_id] and sum(part in text for text in texts) > 1
     assert all(max(r.end - r.start for r in found if r.id == i) > len(passage) - 100 for i in (5, 8))
+
+
+def test_a_text_that_loses_many_lines_costs_its_length(spark):
+    """Two equal documents of many lines; a search through all dropped lines for each would take minutes."""
+    text = "\n".join(" ".join(words(i, 3)) for i in range(60_000))
+    docs = spark.createDataFrame([(1, text), (2, text + "\nits own"), (3, None)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert out[2] == "its own" and out[3] is None and set(out[1].split("\n")) == set(text.split("\n"))
