@@ -73,18 +73,31 @@ def expanded(schema: Any, names: dict[str, Any] | None = None) -> Any:
     return plain
 
 
+def union_members(union: list[Any]) -> list[Any]:
+    """The types of a union besides null; int and long become one long, float and double one double."""
+    members = [s for s in union if s != "null"]
+    for narrow, wide in (("int", "long"), ("float", "double")):
+        if len(members) == 2 and narrow in members and wide in members:
+            members = [wide]
+    return members or ["null"]
+
+
 def spark_type(schema: Any) -> T.DataType:
-    """Spark type of values of an Avro schema (unions with null become nullable)."""
+    """Spark type of values of an Avro schema.
+
+    Unions with null become nullable. A union of several types becomes a struct
+    with one field per type, of which the one that a value has is set.
+    """
     return value_type(expanded(parse(schema)))
 
 
 def value_type(s: Any) -> T.DataType:
     """Spark type of values of an expanded schema."""
     if isinstance(s, list):
-        inner = [x for x in s if x != "null"]
-        if len(inner) != 1:
-            raise ValueError("only unions of null and one type are supported")
-        return value_type(inner[0])
+        members = union_members(s)
+        if len(members) == 1:
+            return value_type(members[0])
+        return T.StructType([T.StructField(f"member{i}", value_type(m), True) for i, m in enumerate(members)])
     if isinstance(s, str):
         return {
             "null": T.NullType(), "boolean": T.BooleanType(), "int": T.IntegerType(),

@@ -60,6 +60,27 @@ def user_sessions(views: DataFrame, pause: timedelta = defaults.SESSION_PAUSE) -
     )
 
 
+def steps_between_pages(views: DataFrame, pause: timedelta = defaults.SESSION_PAUSE) -> DataFrame:
+    """(from_page, to_page, steps): how often visits lead from one page straight to another.
+
+    Views of a user follow each other by time, then partition and offset, and
+    end a visit as in ``user_sessions``. A view without a page is a stop, but
+    leads nowhere. ``pause`` must not exceed an hour: the view before an hour's
+    first one can then only be the last one of the hour before.
+    """
+    at = F.struct("view_ts", "partition", "offset", "pageid")
+    rows = views.where("userid IS NOT NULL").select("userid", _hour_of(F.col("view_ts")).alias("_hour"), at.alias("_at"))
+    before = F.lag("_at").over(Window.partitionBy("userid", "_hour").orderBy("_at"))
+    carried = rows.groupBy("userid", "_hour").agg(F.max("_at").alias("_carried")).withColumn("_hour", F.col("_hour") + 1)
+    follows = (
+        rows.withColumn("_before", before).join(carried, ["userid", "_hour"], "left")
+        .select("_at", F.coalesce("_before", "_carried").alias("_before"))
+        .where(F.col("_at.view_ts") <= F.col("_before.view_ts") + F.expr(defaults.interval_sql(pause)))
+        .select(F.col("_before.pageid").alias("from_page"), F.col("_at.pageid").alias("to_page"))
+    )
+    return follows.where("from_page != to_page").groupBy("from_page", "to_page").agg(F.count("*").alias("steps"))
+
+
 def record_in_force(events: DataFrame, records: DataFrame, key: str, event_time: str, record_time: str,
                     order: list[str], values: list[str]) -> DataFrame:
     """Every event with ``record_time`` and ``values`` of its key's newest record at or before it.

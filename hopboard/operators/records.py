@@ -47,23 +47,27 @@ def frame_check(envelopes: DataFrame, registry: Registry, topic_col: str = "topi
 
 
 def decode_topic(envelopes: DataFrame, registry: Registry, topic: str,
-                 keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, fields: list[str] | None = None,
+                 read_as: dict | None = None) -> DataFrame:
     """Decode the values of one topic with the schema each frame names.
 
     Output: the ``keep`` envelope columns (default all but value), ``schema_id``,
     ``event`` (the record in the shape of the subject's latest schema, null
     when not decoded) and ``reason`` (null when decoded). ``fields`` limits
     ``event`` to those payload fields: the others are checked but not built,
-    which spares decoding and shipping long strings a job does not use.
+    which spares decoding and shipping long strings a job does not use. With
+    ``read_as``, an Avro record schema of the reader's own, ``event`` has its
+    fields: each takes the written field of its name or one of its ``aliases``,
+    widened if need be, or its default where the writer has no such field.
     """
     reader = registry.latest(subject_for(topic))
-    event_type = avro.spark_type(reader.schema)
+    reader_schema = read_as or reader.schema
+    event_type = avro.spark_type(reader_schema)
     if fields is not None:
         event_type = T.StructType([f for f in event_type.fields if f.name in fields])
     keep = keep if keep is not None else [c for c in envelopes.columns if c != "value"]
     checked = frame_check(envelopes, registry).select(*keep, "schema_id", "value", "reason")
     writers = {e.schema_id: e.schema for e in registry.entries if e.subject == reader.subject}
-    reader_schema = reader.schema
     in_fields = {f.name: f for f in checked.schema.fields}
     out_schema = T.StructType(
         [in_fields[c] for c in keep]

@@ -13,7 +13,7 @@ from hopboard.operators import histories
 from hopboard.operators.quality import retried_records
 from hopboard.operators.records import decode_topic, decoded_rows, rejected_rows
 from hopboard.plans.topic_jobs import registry_of
-from hopboard.session import run_dir
+from hopboard.session import cut_lineage, run_dir
 from hopboard.sources.registry import Registry, load_registry
 from hopboard.sources.tables import (
     PAGEVIEW_TOPIC,
@@ -66,16 +66,20 @@ def extend_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def current_profiles(checked: DataFrame) -> DataFrame:
-    """The newest record of each key of a decoded changelog, unless it deletes the profile.
+def newest_profiles(checked: DataFrame) -> DataFrame:
+    """(key, last): the newest record of each key of a decoded changelog; last.reason is set where it deletes.
 
     ``checked`` comes from ``decode_topic`` with the key kept. Undecodable values
     and records without a key do not count; a null value deletes.
     """
     counted = checked.where("key IS NOT NULL AND (reason IS NULL OR reason = 'null_value')")
-    newest = counted.groupBy("key").agg(
+    return counted.groupBy("key").agg(
         F.max_by(F.struct("timestamp", "event", "reason"), F.struct("offset", "partition")).alias("last"))
-    return newest.where("last.reason IS NULL").select(
+
+
+def current_profiles(checked: DataFrame) -> DataFrame:
+    """The newest record of each key of a decoded changelog, unless it deletes the profile."""
+    return newest_profiles(checked).where("last.reason IS NULL").select(
         F.col("key").cast("string").alias("userid"), F.col("last.timestamp").alias("updated_at"),
         F.timestamp_millis("last.event.registertime").alias("registertime"),
         *[F.col(f"last.event.{c}").alias(c) for c in PROFILE_FIELDS[1:]])
@@ -93,3 +97,20 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = spark.read.parquet(f"{work}/decoded")
     rejected_rows(checked).where("reason != 'null_value'").write.parquet(f"{work}/quarantine")
     return current_profiles(checked)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both archives written anew without any record of users whose profile is deleted; returns the page views.
+
+    All other rows stay as they are, repeated deliveries and views without a user
+    included. A second run on the result removes nothing.
+    """
+    work = run_dir(spark, "erase_users")
+    checked = decode_topic(
+        read_table(spark, data_dir, PROFILE_TOPIC), load_registry(read_table(spark, data_dir, PROFILE_SCHEMAS)),
+        defaults.PROFILES_TOPIC, keep=["timestamp", *RECORD_ID, "key"], fields=["registertime"])
+    erased = newest_profiles(checked).where("last.reason IS NOT NULL").select(F.col("key").cast("string").alias("userid"))
+    erased = cut_lineage(erased, "erase_users")
+    for name, archive in (("view_archive", page_views(spark, data_dir)), ("user_archive", user_records(spark, data_dir))):
+        archive.join(erased, "userid", "left_anti").select(*archive.columns).write.parquet(f"{work}/{name}.parquet")
+    return page_views(spark, work).select(*VIEW_COLUMNS)

@@ -140,6 +140,24 @@ def top_pages_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return lb.top_pages_plan(*topic_inputs(spark, data_dir))
 
 
+#: How the page reports read views: fields under their own names, with view time as a double.
+REPORT_VIEW = {
+    "type": "record", "name": "view", "fields": [
+        {"name": "visitor", "type": ["null", "string"], "default": None, "aliases": ["userid"]},
+        {"name": "page", "type": ["null", "string"], "default": None, "aliases": ["pageid"]},
+        {"name": "duration", "type": "double", "aliases": ["viewtime"]},
+        {"name": "agent", "type": ["string", "null"], "default": "unknown"},
+    ],
+}
+
+
+def renamed_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views read through a consumer's own schema, whatever schema they were written with."""
+    decoded = decode_topic(read_table(spark, data_dir, PAGEVIEW_TOPIC), registry_of(spark, data_dir),
+                           defaults.PAGEVIEWS_TOPIC, keep=["timestamp", "partition", "offset"], read_as=REPORT_VIEW)
+    return decoded_rows(decoded)
+
+
 def encode_leaderboard(board: DataFrame, registry: Registry, keep: list[str] | None = None) -> DataFrame:
     """Framed output records of the registered output schema, one per leaderboard row."""
     return encode_records(board, registry, subject_for(defaults.TOP_PAGES_TOPIC), keep)

@@ -206,3 +206,35 @@ def test_a_batch_reads_like_its_records_one_by_one(spark, registry):
         assert repr([r if ok else None for r, ok in zip(records.to_pylist(), whole)]) == repr(typed)
         assert (record_reader(schema, schema, [])(pa.array(altered, pa.binary()), rows, 0)[1] == whole).all()
         assert sum(w is not None for w in want) >= len(bodies)
+
+
+def _record(*fields):
+    return {"type": "record", "name": "r", "fields": [dict(zip(("name", "type", "aliases", "default"), f)) for f in fields]}
+
+
+def test_renamed_widened_and_new_fields():
+    writer = _record(("userid", "string"), ("viewtime", "long"), ("page", ["null", "string"]), ("old", "int"))
+    body = b"\x04ab" + b"\x07" + b"\x02\x02p" + b"\x08"
+    fields = [("visitor", ["null", "string"], ["name", "userid"]), ("duration", "double", ["viewtime"]),
+              ("page", ["null", "string"], ["userid"]), ("agent", ["string", "null"], [], "unknown")]
+    want = {"visitor": "ab", "duration": -4.0, "page": "p", "agent": "unknown"}
+    assert one_record(writer, _record(*fields))(body) == want
+    assert one_record(writer, _record(*fields[::-1]))(body) == want
+    with pytest.raises(ValueError):
+        one_record(writer, _record(*fields))(body[:-1])
+
+
+def test_unions_of_several_types():
+    union = ["null", "string", "long", {"type": "array", "items": "int"}]
+    read = one_record(_record(("v", union)), _record(("v", union)))
+    empty = {"member0": None, "member1": None, "member2": None}
+    assert read(b"\x00")["v"] is None
+    assert read(b"\x02\x02x")["v"] == {**empty, "member0": "x"}
+    assert read(b"\x04\x07")["v"] == {**empty, "member1": -4}
+    assert read(b"\x06\x02\x08\x00")["v"] == {**empty, "member2": [4]}
+    # One written type finds its place in the union, widened if need be; one that has none spoils the record.
+    assert one_record(_record(("v", "int")), _record(("v", union)))(b"\x07")["v"] == {**empty, "member1": -4}
+    with pytest.raises(ValueError):
+        one_record(_record(("v", "boolean")), _record(("v", union)))(b"\x01")
+    assert one_record(_record(("v", ["int", "long"])), _record(("v", ["int", "long"])))(b"\x02\x07")["v"] == -4
+    assert avro.spark_type(_record(("v", ["float", "double", "null"]))).simpleString() == "struct<v:double>"

@@ -76,3 +76,28 @@ def test_current_profiles_equal_a_plain_replay_of_the_changelog(spark):
         got = {r["userid"].encode(): (r["updated_at"], r["ms"], r["regionid"], r["gender"], r["interests"])
                for r in histories.user_profiles(spark, data).selectExpr("*", "unix_millis(registertime) AS ms").collect()}
         assert got == table
+
+
+def test_erased_users_leave_both_archives_and_nobody_else_does(spark):
+    for folder in ("sf0.01", "odd"):
+        data = sf_dir(folder)
+        newest = {}
+        schemas = {r["schema_id"]: r["schema"] for r in read_table(spark, data, PROFILE_SCHEMAS).collect()}
+        for r in sorted(read_table(spark, data, PROFILE_TOPIC).collect(), key=lambda r: (r["offset"], r["partition"])):
+            if r["key"] is None:
+                continue
+            if r["value"] is not None:
+                value = bytes(r["value"])
+                schema = schemas.get(int.from_bytes(value[1:5], "big")) if value[:1] == b"\0" and len(value) >= 5 else None
+                if schema is None:
+                    continue
+                try:
+                    record_decoder(schema, schema)(value[5:])
+                except (ValueError, IndexError):
+                    continue
+            newest[bytes(r["key"]).decode()] = r["value"]
+        erased = {user for user, value in newest.items() if value is None}
+        views = page_views(spark, data)
+        kept = histories.erase_users(spark, data)
+        assert erased and spark_rows(kept) == spark_rows(views.where(
+            "userid IS NULL").unionByName(views.where(~views["userid"].isin(sorted(erased)))).select(*kept.columns))

@@ -212,3 +212,16 @@ def test_qualify_columns_renames_and_checks(spark):
     clash = spark.createDataFrame([(1, "a", "b")], "timestamp int, userid string, pageviews_userid string")
     with pytest.raises(ValueError, match="already have"):
         qualify_columns(clash, "pageviews")
+
+
+def test_views_read_through_a_schema_of_the_consumer(spark):
+    for folder in ("sf0.01", "odd"):
+        data = sf_dir(folder)
+        decoded = tj.decode_pageviews(spark, data)
+        envelopes = spark.read.parquet(f"{data}/pageview_topic.parquet").selectExpr(
+            "partition", "offset", "timestamp", "hex(substring(value, 2, 4)) = '0000000B' AS old")
+        want = decoded.select("partition", "offset", "userid", "pageid", "viewtime", "agent").join(
+            envelopes, ["partition", "offset"]).selectExpr(
+            "timestamp", "partition", "offset", "userid AS visitor", "pageid AS page", "double(viewtime) AS duration",
+            "if(old, 'unknown', agent) AS agent")
+        assert spark_rows(tj.renamed_views(spark, data)) == spark_rows(want)
