@@ -6,70 +6,132 @@ Documents that share a key (a MinHash band, a rare shingle) may be near-copies.
    one it shares most keys with. Most near-copies are connected by that.
 2. Keys whose members are all connected are done with. Rounds go on, with other
    members, while much is left and a round still halves it.
-3. The pairs left, between documents not connected yet, are listed and compared.
+3. What is left is searched without listing pairs: a task holds a slice of the
+   documents that share keys with each other, and every document with a key in the
+   slice passes by once. It is compared with those that it shares enough keys with.
 
-A comparison reads the full shingle sets. The documents of one component are
-held by a task, in slices of bounded size, and the others pass by once per slice
-rather than once per pair.
+A comparison reads the full shingle sets. No task holds more than a slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm import shingles
 from hopboard.llm.components import connected_components
 from hopboard.session import cut_lineage
 
-#: Pairs are listed at once when they outnumber the rows they come from no more than this many times.
+#: The search starts when the pairs left outnumber the rows they come from no more than this many times.
 PAIRS_PER_ROW = 16
 #: Documents that a task holds at a time, and documents that pass by them in one group.
-HELD = 1024
+HELD = 2048
 PASSING = 8192
 
 
-def _comparer(width: int, percent: int):
+def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+
+def _star_comparer(width: int, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held = None, {}
+        group, centre = None, None
         for batch in batches:
             links = []
             for row in batch.to_pylist():
-                key = (row["home"], row["slice"], row["part"])
-                if key != group:
-                    group, held = key, {}
                 found = shingles.shingle_set(row["text"], width)
-                if row["partners"] is None:
-                    held[row["id"]] = found
-                    continue
-                # The partners are connected with one another, so one link is enough.
-                alike = (b for b in row["partners"] if b in held and shingles.similar(found, held[b], percent))
-                links += [(row["id"], b) for b in [next(alike, None)] if b is not None]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+                if row["id"] == row["b"]:
+                    group, centre = (row["b"], row["part"]), found
+                elif (row["b"], row["part"]) == group and shingles.similar(found, centre, percent):
+                    links.append((row["id"], row["b"]))
+            yield _links(links)
     return run
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(a, b): for every ``a`` and ``home`` of ``pairs`` (a, b, home), the first partner that is alike.
-
-    All ``b`` of one home must be connected with each other already.
-    """
+    """The pairs (a, b) that are alike; each ``a`` has one ``b``, which is sent to every part of its documents."""
     pairs = cut_lineage(pairs, "links")
-    sizes = pairs.groupBy("home").agg(
-        F.ceil(F.count_distinct("b") / HELD).alias("slices"), F.ceil(F.count_distinct("a") / PASSING).alias("parts"))
-    key = ["home", "slice", "part"]
-    placed = pairs.join(sizes, "home").select(
-        "home", F.pmod(F.xxhash64("b"), "slices").alias("slice"), F.pmod(F.xxhash64("a"), "parts").alias("part"),
-        "a", "b")
-    passing = placed.groupBy(*key, F.col("a").alias("id")).agg(F.collect_list("b").alias("partners"))
-    held = placed.select(*key, F.col("b").alias("id")).distinct().withColumn("partners", F.lit(None).cast("array<long>"))
-    rows = held.unionByName(passing).join(texts, "id")
-    order = [*key, F.col("partners").isNotNull()]
-    return rows.repartition(*key).sortWithinPartitions(*order).mapInArrow(_comparer(width, percent), "a long, b long")
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PASSING).alias("parts"))
+    passing = pairs.join(parts, "b").select("b", F.pmod(F.xxhash64("a"), "parts").alias("part"), F.col("a").alias("id"))
+    centres = parts.select("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("b").alias("id"))
+    rows = centres.union(passing).join(texts, "id")
+    return rows.repartition("b", "part").sortWithinPartitions("b", "part", F.col("id") != F.col("b")).mapInArrow(
+        _star_comparer(width, percent), "a long, b long")
+
+
+class _Slice:
+    """The documents that a task holds, and where their keys stand."""
+
+    def __init__(self, rows: list[dict], sets: list[np.ndarray]):
+        self.sets = sets
+        self.ids, self.components, self.matches = (np.array([r[c] for r in rows]) for c in ("id", "component", "matches"))
+        keys, levels = (np.concatenate([np.array([e[c] for e in r["entries"]], np.int64) for r in rows]) for c in ("key", "from_match"))
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.levels = keys[order], levels[order]
+        self.holders = np.repeat(np.arange(len(rows)), [len(r["entries"]) for r in rows])[order]
+
+    def linked(self, row: dict, found: np.ndarray, percent: int) -> Iterator[int]:
+        """One document of every other component of smaller id that the passing one is alike."""
+        keys, levels = (np.array([e[c] for e in row["entries"]], np.int64) for c in ("key", "from_match"))
+        starts, ends = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+        sizes = ends - starts
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        holders, asked = self.holders[at], np.minimum(self.matches, row["matches"])
+        # A key counts for a pair only if both read it for as many matches as the pair must have.
+        read = np.maximum(self.levels[at], np.repeat(levels, sizes)) <= asked[holders]
+        shared = np.bincount(holders[read], minlength=len(self.ids))
+        near, done = np.flatnonzero((shared >= asked) & (self.components < row["component"])), set()
+        for other in near[np.argsort(-shared[near], kind="stable")]:
+            component = self.components[other]
+            if component not in done and shingles.similar(found, self.sets[other], percent):
+                done.add(component)
+                yield int(self.ids[other])
+
+
+def _searcher(width: int, percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, rows, sets, held = None, [], [], None
+        for batch in batches:
+            links = []
+            for row in batch.to_pylist():
+                key = row["home"], row["slice"], row["part"]
+                if key != group:
+                    group, rows, sets, held = key, [], [], None
+                found = shingles.shingle_set(row["text"], width)
+                if not row["passing"]:
+                    rows.append(row)
+                    sets.append(found)
+                    continue
+                held = held or _Slice(rows, sets)
+                links += [(row["id"], other) for other in held.linked(row, found, percent)]
+            yield _links(links)
+    return run
+
+
+def _searched(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b): links between the components that ``rows`` still join by common keys."""
+    least = rows.groupBy("key").agg(F.min("id").alias("least"))
+    homes = rows.join(least, "key").groupBy("id").agg(F.min("least").alias("home"))
+    sizes = homes.groupBy("home").agg(F.ceil(F.count("*") / HELD).alias("slices"))
+    place = ["home", "slice"]
+    homes = cut_lineage(homes.join(sizes, "home").select("id", "home", F.pmod(F.xxhash64("id"), "slices").alias("slice")), "links")
+    places = rows.join(homes, "id").groupBy("key", *place).agg(F.min("component").alias("least"))
+    visits = cut_lineage(rows.join(places, "key").where("component > least").select("id", *place).distinct(), "links")
+    parts = visits.groupBy(*place).agg(F.ceil(F.count("*") / PASSING).alias("parts"))
+    held = homes.join(parts, place).select(
+        "id", *place, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("passing"))
+    passing = visits.join(parts, place).select(
+        "id", *place, F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(True).alias("passing"))
+    whole = rows.groupBy("id").agg(
+        F.min("component").alias("component"), F.min("matches").alias("matches"),
+        F.collect_list(F.struct("key", "from_match")).alias("entries")).join(texts, "id")
+    key = [*place, "part"]
+    return held.union(passing).join(whole, "id").repartition(*key).sortWithinPartitions(*key, "passing").mapInArrow(
+        _searcher(width, percent), "a long, b long")
 
 
 def _open_rows(met: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -95,45 +157,23 @@ def _pairs_left(rows: DataFrame) -> tuple[float, int]:
 
 
 def _star(rows: DataFrame, turn: int) -> DataFrame:
-    """(a, b, home): each document with the member picked by most of its keys, if not connected with it."""
+    """(a, b): each document with the member picked by most of its keys, if not connected with it."""
     order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
     picked = rows.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("picked"))
     asked = rows.join(picked, "key").where(F.col("component") != F.col("picked.component"))
     votes = asked.groupBy("id", F.col("picked.id").alias("b")).agg(F.count("*").alias("votes"))
     return votes.groupBy(F.col("id").alias("a")).agg(
-        F.max_by("b", F.struct("votes", -F.col("b"))).alias("b")).withColumn("home", F.col("b"))
-
-
-def _listed(rows: DataFrame, traits: DataFrame, may_link: Callable[[Column, Column], Column],
-            least_shared: Callable[[Column, Column], Column]) -> DataFrame:
-    """(a, b, home): pairs of different components that share enough keys; home is the component of ``b``."""
-    rows = rows.join(traits, "id")
-    # The members of a common key are dealt over several tasks, and those they meet go to each of them.
-    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / PASSING).cast("int").alias("parts"))
-    rows = rows.join(sizes, "key")
-    whole = F.struct(*[c for c in rows.columns if c not in ("key", "parts")])
-    one = rows.select("key", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), whole.alias("one"))
-    other = rows.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), whole.alias("other"))
-    met = one.join(other, ["key", "part"]).where(
-        (F.col("one.component") > F.col("other.component")) & may_link(F.col("one"), F.col("other")))
-    return (
-        met.groupBy(F.col("one.id").alias("a"), F.col("other.id").alias("b"), F.col("other.component").alias("home"))
-        .agg(F.count("*").alias("shared"), F.first(least_shared(F.col("one"), F.col("other"))).alias("least"))
-        .where("shared >= least").select("a", "b", "home")
-    )
+        F.max_by("b", F.struct("votes", -F.col("b"))).alias("b"))
 
 
-def linked_components(met: DataFrame, texts: DataFrame, traits: DataFrame, width: int, percent: int,
-                      may_link: Callable[[Column, Column], Column],
-                      least_shared: Callable[[Column, Column], Column]) -> DataFrame:
+def linked_components(met: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) of all documents that are linked; component is the smallest id.
 
-    ``met`` holds (key, id) and columns of its own, ``texts`` (id, text) and
-    ``traits`` (id and more columns). Two documents are compared if they share a
-    key on which ``may_link`` holds for their rows, and at least ``least_shared``
-    such keys; they are linked if the Jaccard similarity of their ``width``-word
-    shingles is ``percent`` / 100 or more. Every such pair ends up in one
-    component; how it gets there may lead over other links.
+    ``met`` holds (key, id, from_match, matches) and ``texts`` (id, text). A pair
+    of documents must share as many keys as the smaller ``matches`` of both says,
+    counting keys whose ``from_match`` is no larger for either. It is linked if the
+    Jaccard similarity of the ``width``-word shingles is ``percent`` / 100 or more.
+    Every such pair ends up in one component, be it over other links.
     """
     rows, links = _open_rows(met, None), None
     (left, members), before, turn = _pairs_left(rows), float("inf"), 0
@@ -143,7 +183,7 @@ def linked_components(met: DataFrame, texts: DataFrame, traits: DataFrame, width
         rows = _open_rows(rows, connected_components(links, "a", "b"))
         before, turn = left, turn + 1
         left, members = _pairs_left(rows)
-    found = _confirmed(_listed(rows, traits, may_link, least_shared), texts, width, percent)
+    found = _searched(rows, texts, width, percent)
     return connected_components(found if links is None else links.union(found), "a", "b")
 
 

@@ -2,8 +2,7 @@
 
 Every text becomes its set of word shingles, a signature and band keys. Texts
 with the same set are one class, stood for by its smallest id. Classes that share
-a band may be near-copies; ``links`` confirms them on the full sets, after packed
-signatures have sorted out pairs that are clearly less alike.
+a band may be near-copies; ``links`` confirms them on the full sets.
 """
 
 from __future__ import annotations
@@ -12,47 +11,30 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm import shingles
 from hopboard.llm.links import document_components, linked_components
 from hopboard.session import cut_lineage, ship_package
 
-#: Signatures of a pair at the threshold agree in this much less than the threshold about once in 100,000 pairs.
-SIGNATURE_MARGIN = 0.15
-
-
 def _features(width: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, keys, packed = [], [], [], []
+            counts, digests, keys = [], [], []
             for text in batch.column("text"):
                 found = shingles.shingle_set(text.as_py(), width)
-                sig = shingles.signature(found) if len(found) else None
                 counts.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                keys.append(shingles.band_keys(sig) if len(found) else None)
-                packed.append(shingles.packed_signature(sig) if len(found) else None)
+                keys.append(shingles.band_keys(shingles.signature(found)) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(packed, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "digest", "bands", "signature"],
+                 pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "bands"],
             )
     return run
 
 
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many coordinates of two packed signatures agree in their lowest four bits."""
-    def differing(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-
-    return F.aggregate(F.zip_with(one, other, differing), F.lit(shingles.COORDINATES), lambda left, n: left - n)
-
-
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      width: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
@@ -71,23 +53,15 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     features = texts.mapInArrow(
-        _features(width), "id long, n_shingles long, digest binary, bands array<long>, signature array<long>")
+        _features(width), "id long, n_shingles long, digest binary, bands array<long>")
     features = cut_lineage(features, "near-copies")
 
     classes = features.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("class"))
     classes = cut_lineage(classes, "near-copies")
     firsts = features.join(classes.select("digest", F.col("class").alias("id")), ["digest", "id"])
 
-    def may_link(one: Column, other: Column) -> Column:
-        alike = 100 * F.least(one["n_shingles"], other["n_shingles"]) >= percent * F.greatest(
-            one["n_shingles"], other["n_shingles"])
-        least = shingles.COORDINATES * (percent / 100 - SIGNATURE_MARGIN)
-        return alike & (_agreeing(one["signature"], other["signature"]) >= least)
-
-    found = linked_components(
-        firsts.select("id", F.explode("bands").alias("key")), texts, firsts.select("id", "n_shingles", "signature"),
-        width, percent, may_link, least_shared=lambda one, other: F.lit(1))
-
+    bands = firsts.select("id", F.explode("bands").alias("key"), F.lit(1).alias("from_match"), F.lit(1).alias("matches"))
+    found = linked_components(bands, texts, width, percent)
     return document_components(features, classes, found)
 
 

@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.llm import shingles
@@ -133,19 +133,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = cut_lineage(classes, "ngram-join")
     firsts = features.join(classes.select("digest", F.col("class").alias("id")), ["digest", "id"])
 
-    # An entry counts for a pair only if both documents read it for as many matches as the pair must have.
     entries = firsts.select("id", F.size("prefix").alias("length"), "matches", F.posexplode("prefix").alias("at", "key"))
-    entries = entries.select(
-        "key", "id", F.greatest(F.lit(1), F.col("at") - F.col("length") + F.col("matches") + 1).cast("byte").alias("from_match"))
-
-    def matches(one: Column, other: Column) -> Column:
-        return F.least(one["matches"], other["matches"])
-
-    def may_link(one: Column, other: Column) -> Column:
-        sizes = one["n_shingles"], other["n_shingles"]
-        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
-            F.greatest(one["from_match"], other["from_match"]) <= matches(one, other))
-
-    found = linked_components(entries, texts, firsts.select("id", "n_shingles", "matches"), width, percent,
-                              may_link, least_shared=matches)
+    # A prefix of one match is the shortest; each further match reads one entry more.
+    from_match = F.greatest(F.lit(1), F.col("at") - F.col("length") + F.col("matches") + 1)
+    entries = entries.select("key", "id", from_match.cast("byte").alias("from_match"), F.col("matches").cast("byte"))
+    found = linked_components(entries, texts, width, percent)
     return document_components(features, classes, found)

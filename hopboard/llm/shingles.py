@@ -72,12 +72,6 @@ def band_keys(sig: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(32))).view(np.int64)
 
 
-def packed_signature(sig: np.ndarray) -> np.ndarray:
-    """The lowest four bits of every coordinate, sixteen coordinates to a 64-bit integer."""
-    low = (sig & np.uint32(15)).astype(np.uint64).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
-    return np.bitwise_or.reduce(low, axis=1).view(np.int64)
-
-
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether the Jaccard similarity of two shingle sets is at least ``percent`` / 100, exactly."""
     if not len(a) or not len(b) or 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
