@@ -90,6 +90,7 @@ def _fit(rows: list[tuple[int, list[int], list[int]]], size: int, l2: float, pai
         error = _logistic(logits + ahead[size]) - labels
         gap = 2 * pairing * (logits - swapped)
         slope = np.bincount(own, (error + gap)[own_row], size + 1) - np.bincount(other, gap[other_row], size + 1)
+        slope = slope.astype(float)  # counts of nothing are whole numbers
         slope[:size] += l2 * ahead[:size]
         slope[size] = error.sum()
         following = ahead - rate * slope / len(rows)
@@ -180,12 +181,16 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return ToxicityModel(float(weights[-1]), {w: float(weights[i]) for w, i in number.items() if weights[i]})
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with a double column ``toxicity`` from 0 to 1; a null or empty text gets the model's base rate."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
+                   score_col: str = "toxicity") -> DataFrame:
+    """``docs`` with a double column ``score_col`` from 0 to 1; a null or empty text gets the model's base rate.
+
+    A column of that name that ``docs`` already has is replaced.
+    """
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("double")
     def score(texts):
         return texts.map(model.score).astype(float)
 
-    return docs.withColumn("toxicity", score(F.coalesce(text_col, F.lit(""))))
+    return docs.withColumn(score_col, score(F.coalesce(text_col, F.lit(""))))

@@ -150,3 +150,19 @@ def test_labels_are_sampled_by_document_before_they_meet_texts(spark):
     assert everything == {(f"text {i}", i % 2 if i else 1) for i in range(2000)}
     some = labelled_texts(docs, labels, max_labels=500).collect()
     assert 400 < len(some) < 600 and {tuple(r) for r in some} <= everything
+
+
+def test_labels_that_no_word_tells_apart(spark):
+    labelled = spark.createDataFrame([(f"only{i} here{i}", i % 2) for i in range(20)], "text string, toxic int")
+    assert fit_toxicity(labelled).score("only1 rubbish") == pytest.approx(0.5, abs=0.05)
+
+
+def test_toxic_documents_go_and_columns_stay(spark, tmp_path):
+    # Made-up labelled sentences; the documents have a score of their own.
+    rows = [(i, f"{' '.join(words(i, 6))} {'rubbish' if i % 2 else 'fine'} talk", 7.0) for i in range(200)]
+    docs = spark.createDataFrame([*rows, (500, None, None), (501, "", 1.0)], "doc_id long, text string, toxicity double")
+    spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    found = {r.doc_id: r.toxicity for r in kept.collect()}
+    assert {i for i in found if i < 500} == set(range(0, 200, 2)) and all(found[i] == 7.0 for i in range(0, 200, 2))
