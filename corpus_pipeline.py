@@ -19,7 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learnt from the table ``labels``, scores below one half."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    score = "_".join(["toxicity", *docs.columns])  # longer than any column of the documents
+    return toxicity.score_toxicity(docs, model, score_col=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
