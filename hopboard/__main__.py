@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopboard import defaults
 from hopboard.plans import leaderboard as lb
-from hopboard.plans import histories, stream_runs, topic_jobs
+from hopboard.plans import histories, page_reports, stream_runs, topic_jobs
 from hopboard.sources.registry import load_registry
 from hopboard.sources.topics import stream_kafka, stream_topic_files
 from hopboard.streaming.jobs import top_pages_stream
@@ -51,6 +51,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "topic_source": stream_runs.topic_source, "stream_decode_topics": stream_runs.stream_decode_topics,
         "user_sessions": histories.user_sessions, "views_with_profile": histories.views_with_profile,
         "extend_archive": histories.extend_archive, "user_profiles": histories.user_profiles,
+        "erase_users": histories.erase_users, "renamed_views": topic_jobs.renamed_views,
+        "viewtime_quantiles": page_reports.viewtime_quantiles, "page_surges": page_reports.page_surges,
+        "page_influence": page_reports.page_influence, "board_corrections": page_reports.board_corrections,
     }
 
 
