@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from hopboard import defaults
 from hopboard.functions.timefns import utc_day
+from hopboard.operators import paths
 from hopboard.operators.histories import steps_between_pages
 from hopboard.operators.joins import interval_match_counts
+from hopboard.operators.overlaps import overlapping_groups
 from hopboard.operators.ranking import top_k_per_group
 from hopboard.operators.windows import hopping_windows
 from hopboard.session import cut_lineage, run_dir
@@ -120,6 +122,18 @@ def page_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence(steps_between_pages(views), views.select("pageid").where("pageid IS NOT NULL").distinct())
 
 
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of pages of whose viewers, taken together, a fifth or more saw both."""
+    return overlapping_groups(page_views(spark, data_dir), "pageid", "userid", 0.2).select(
+        F.col("a").alias("page_a"), F.col("b").alias("page_b"), F.round("shared").cast("long").alias("shared_viewers"),
+        "overlap")
+
+
+def visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page sequences that at least one visit in a hundred contains."""
+    return paths.visit_paths(_views_once(spark, data_dir))
+
+
 def _boards(views: DataFrame, users: DataFrame) -> DataFrame:
     """(window_end, gender, pageid, viewtime_sum, users_count, rank) of views and records that name their window."""
     by_window = F.struct("userid", "window_end")

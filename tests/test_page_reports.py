@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hopboard.operators.overlaps import overlapping_groups
+from hopboard.operators.paths import visit_paths
 from hopboard.plans import page_reports
 from hopboard.sources.tables import USER_FEED, VIEW_FEED, page_views, read_table
 from tests.compare import sf_dir
@@ -79,6 +81,81 @@ def test_influence_solves_its_equations(spark, folder):
     assert all(abs(found[p] - exact[i]) <= 1e-3 * exact[i] for p, i in index.items())
 
 
+@pytest.mark.parametrize("folder", [*FOLDERS, "sf0.01"])
+def test_overlaps_are_those_of_the_audiences(spark, folder):
+    audiences = defaultdict(set)
+    for r in page_views(spark, sf_dir(folder)).select("pageid", "userid").distinct().collect():
+        if None not in tuple(r):
+            audiences[r.pageid].add(r.userid)
+    exact = {}
+    for a in audiences:
+        for b in audiences:
+            shared = len(audiences[a] & audiences[b]) if a < b else 0
+            if 5 * shared >= len(audiences[a] | audiences[b]):
+                exact[a, b] = shared, shared / len(audiences[a] | audiences[b])
+    rows = page_reports.audience_overlap(spark, sf_dir(folder)).collect()
+    found = {(r.page_a, r.page_b): (r.shared_viewers, r.overlap) for r in rows}
+    assert found.keys() == exact.keys() and len(rows) == len(exact) > 0
+    assert all(found[k] == pytest.approx(exact[k]) for k in exact)
+
+
+def test_large_audiences_meet_by_their_samples(spark):
+    sets = {"a": range(30_000), "b": range(20_000, 50_000), "c": range(28_000, 60_000), "d": range(3), "e": range(2, 5)}
+    members = spark.createDataFrame([(g, i) for g, of in sets.items() for i in of], "page string, viewer long")
+    found = {(r.a, r.b): r.overlap for r in overlapping_groups(members, "page", "viewer", 0.2).collect()}
+    exact = {("a", "b"): 0.2, ("b", "c"): 22 / 40, ("d", "e"): 0.2}
+    assert found.keys() | {("a", "b")} == exact.keys()  # one on the edge may fall on either side
+    assert all(abs(found[k] - exact[k]) < 0.03 for k in found)
+
+
+def plain_paths(visits, least):
+    """Frequent paths, grown page by page from those already frequent."""
+    def contains(visit, path):
+        rest = iter(visit)
+        return all(page in rest for page in path)
+
+    pages = [p for p, n in Counter(p for v in visits for p in set(v)).items() if n >= least]
+    found, todo = {}, [((p,), [v for v in visits if p in v]) for p in pages]
+    while todo:
+        path, holding = todo.pop()
+        for page in pages:
+            longer = [v for v in holding if contains(v, (*path, page))]
+            if len(longer) >= least:
+                found[(*path, page)] = len(longer)
+                todo.append(((*path, page), longer))
+    return found
+
+
+def test_paths_are_all_that_enough_visits_contain(spark):
+    users = defaultdict(list)
+    for r in views_once(spark, sf_dir("sf0.001")):
+        if r.userid is not None:
+            users[r.userid].append((r.view_ts, r["partition"], r["offset"], r.pageid))
+    visits = []
+    for of in users.values():
+        of.sort(key=lambda v: v[:3])
+        for before, view in zip([None, *of], of):
+            if before is None or view[0] - before[0] > dt.timedelta(minutes=30):
+                visits.append([])
+            visits[-1] += [view[3]] if view[3] is not None else []
+    rows = page_reports.visit_paths(spark, sf_dir("sf0.001")).collect()
+    found = {tuple(r.path): r.visits for r in rows}
+    assert found == plain_paths(visits, math.ceil(len(visits) / 100)) and len(rows) == len(found) > 0
+
+
+def test_endless_visits_count_for_every_path(spark):
+    start = dt.datetime(2026, 3, 1)
+    endless = [("crawler", start + dt.timedelta(minutes=20 * i), "abc"[i % 3]) for i in range(60)]
+    short = [(f"u{n}", start + dt.timedelta(minutes=i), page) for n in range(9) for i, page in enumerate("abcab"[:2 + n % 4])]
+    rows = [(u, t, p, 0, i, 1) for i, (u, t, p) in enumerate(endless + short)]
+    views = spark.createDataFrame(rows, "userid string, view_ts timestamp, pageid string, partition int, offset long, viewtime long")
+    visits = [[p for u, _, p in endless + short if u == user] for user in {u for u, *_ in endless + short}]
+    for longest in (2, 16):  # a short limit must grow by itself
+        found = {tuple(r.path): r.visits for r in visit_paths(views, 0.3, longest).collect()}
+        assert found == plain_paths(visits, 3)
+    assert visit_paths(views.limit(0)).isEmpty()
+
+
 def plain_boards(views, users, known):
     """Every window's board from the records that ``known`` lets in, pair by pair."""
     of_user, sums, viewers = defaultdict(list), defaultdict(list), defaultdict(set)
