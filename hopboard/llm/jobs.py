@@ -108,6 +108,11 @@ def near_equal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "line_no", F.col("first_id").alias("first_doc_id"), "first_line_no")
 
 
+def lines_near_earlier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of 20 characters or more that repeats an earlier one within three edits."""
+    return lines.lines_near_earlier(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the word use of each language's sources lies apart, and the 50 words each source overuses most."""
     return divergence.audit_sources(read_table(spark, data_dir, "documents"))

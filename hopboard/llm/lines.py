@@ -69,8 +69,12 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return lines.where(F.trim("line") != "").withColumn("line_hash", F.xxhash64("line"))
 
 
-def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
-    """(a, b): hashes of different lines within ``edits`` edits, both of ``least`` characters or more.
+def _near_lines(lines: DataFrame, edits: int, least: int) -> DataFrame:
+    """Different lines within ``edits`` edits, both of ``least`` characters or more.
+
+    Columns: their hashes a and b, their texts one and other, and first_a and
+    first_b, the (id, line_no) where each stands first. A pair may come up more
+    than once, in either order.
 
     The keys are computed once and stored. Few of them are shared by different
     lines; only those lines are fetched, and a pair leaves the join only if its
@@ -90,18 +94,23 @@ def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
     )
     met = cut_lineage(keyed.join(shared, "key").distinct(), "lines")
     parts = met.where("side = 1").groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    texts = lines.join(met.select("line_hash").distinct(), "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
+    texts = lines.join(met.select("line_hash").distinct(), "line_hash").groupBy("line_hash").agg(
+        F.first("line").alias("line"), F.min(F.struct("id", "line_no")).alias("first"))
     met = cut_lineage(met.join(parts, "key").join(texts, "line_hash"), "lines")
     offered = met.where("side = 1").select(
         "key", F.pmod(F.xxhash64("line_hash"), "parts").cast("int").alias("part"), F.col("line").alias("one"),
-        F.col("line_hash").alias("a"))
+        F.col("line_hash").alias("a"), F.col("first").alias("first_a"))
     looked_up = met.where("side = 2").select(
         "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("line").alias("other"),
-        F.col("line_hash").alias("b"))
+        F.col("line_hash").alias("b"), F.col("first").alias("first_b"))
     near = (F.col("a") != F.col("b")) & (F.levenshtein("one", "other", edits) >= 0)
     together = (offered["key"] == looked_up["key"]) & (offered["part"] == looked_up["part"])
-    pairs = offered.join(looked_up, together & near)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return offered.join(looked_up, together & near)
+
+
+def _near_pairs(lines: DataFrame, edits: int, least: int) -> DataFrame:
+    """(a, b): hashes of the lines that ``_near_lines`` finds, each pair once."""
+    return _near_lines(lines, edits, least).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _repeats(docs: DataFrame, edits: int, least: int, id_col: str, text_col: str) -> DataFrame:
@@ -133,6 +142,31 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
     return _repeats(docs, edits, least, id_col, text_col).drop("line_hash")
 
 
+def lines_near_earlier(docs: DataFrame, edits: int = 3, least: int = 20,
+                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, line_no, edits): every line that is within ``edits`` edits of an earlier one, and the fewest edits to any.
+
+    Lines stand in order of id and line number, which counts from 1. Only lines of
+    ``least`` characters or more take part, blank ones too; null texts and rows
+    without an id have none. Of equal lines all but the first have 0 edits, so
+    only first occurrences are compared with others.
+    """
+    lines = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
+    lines = lines.where(F.length("line") >= least).withColumn("line_no", F.col("line_no") + 1).withColumn(
+        "line_hash", F.xxhash64("line"))
+    later = F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b"))
+    nearest = _near_lines(lines, edits, least).groupBy(later.alias("line_hash")).agg(
+        F.min(F.levenshtein("one", "other", edits)).alias("edits"))
+    firsts = lines.groupBy("line_hash").agg(F.min(F.struct("id", "line_no")).alias("first")).join(
+        nearest, "line_hash", "left")
+    is_first = F.struct("id", "line_no") == F.col("first")
+    return (
+        lines.select("id", "line_no", "line_hash").join(firsts, "line_hash")
+        .select("id", "line_no", F.when(is_first, F.col("edits")).otherwise(0).alias("edits")).where("edits IS NOT NULL")
+    )
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 40,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated line kept only where it occurs first; columns unchanged.

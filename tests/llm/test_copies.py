@@ -1,7 +1,7 @@
 import random
 
 from hopboard.llm.components import connected_components
-from hopboard.llm.lines import drop_repeated_lines, repeated_lines
+from hopboard.llm.lines import drop_repeated_lines, lines_near_earlier, repeated_lines
 from hopboard.llm.near_copies import drop_near_copies, near_copy_groups
 from hopboard.llm.passages import chunk_ends, repeated_passages
 from hopboard.llm import lines as lines_module
@@ -66,6 +66,30 @@ def test_near_equal_lines_equal_brute_force(spark):
     assert got == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1:] if edit_distance(a, b) <= 2}
 
 
+def test_lines_near_earlier_ones_equal_brute_force(spark):
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("abé d", k=rng.randint(19, 26))) for _ in range(30)]
+    for line in lines[:]:
+        for edits in range(5):
+            changed = list(line)
+            for _ in range(edits):
+                changed[rng.randrange(len(changed))] = rng.choice(["", "x", "yz"])
+            lines.append("".join(changed))
+    rng.shuffle(lines)
+    lines += [" " * 20, " " * 22, "short", "short"]
+    docs = [(i, "\n".join(lines[i * 9:i * 9 + 9])) for i in range(-(-len(lines) // 9))]
+    places = [(i, n, line) for i, text in docs for n, line in enumerate(text.split("\n"), 1) if len(line) >= 20]
+    exact = {}
+    for at, (i, n, line) in enumerate(places):
+        least = min((edit_distance(line, other) for *_, other in places[:at]), default=9)
+        if least <= 3:
+            exact[i, n] = least
+    table = spark.createDataFrame([*docs, (99, None), (None, lines[0])], "doc_id long, text string")
+    rows = lines_near_earlier(table).collect()
+    assert {(r.id, r.line_no): r.edits for r in rows} == exact and len(rows) == len(exact)
+    assert lines_near_earlier(nothing(spark)).isEmpty()
+
+
 def test_repeated_lines_stay_where_they_are_first(spark):
     long = " ".join(words(8, 12))
     texts = [f"{long}\nown one", f"{long[:-1]}\n\nown two", "own one", None, "", "a\na\nb"]
