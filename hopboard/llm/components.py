@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopboard.session import cut_lineage
 
 
+#: Links a partition holds. A table of fewer is worked on in one place, without any shuffle.
+PART = 100_000
+
+
+def _both(one: Column, other: Column) -> Column:
+    return F.explode(F.array(one, other)).alias("link")
+
+
+def _link(high: str, low: str) -> Column:
+    return F.struct(F.col(high).alias("high"), F.col(low).alias("low"))
+
+
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
 
@@ -33,16 +45,15 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     links = cut_lineage(links, "components")
     before = _fingerprint(links)
     while before[0]:
-        both = links.select("high", "low").union(links.select(F.col("low"), F.col("high")))
+        links = links.coalesce(-(-before[0] // PART))
+        both = links.select(_both(_link("high", "low"), _link("low", "high"))).select("link.*")
         hung = links.join(_least(both, "high", "low").withColumnRenamed("node", "low"), "low")
         hung = hung.select("high", F.least("low", "least").alias("low")).distinct()
         parents = _least(hung, "high", "low").withColumnRenamed("node", "high")
-        joined = hung.join(parents, "high")
+        # Every node hangs under its least neighbour, and so do the other neighbours it had.
         links = (
-            joined.where(F.col("low") != F.col("least"))
-            .select(F.col("low").alias("high"), F.col("least").alias("low"))
-            .union(parents.select("high", F.col("least").alias("low")))
-            .distinct()
+            hung.join(parents, "high").select(_both(_link("high", "least"), _link("low", "least"))).select("link.*")
+            .where("high != low").distinct()
         )
         links = cut_lineage(links, "components")
         after = _fingerprint(links)

@@ -136,16 +136,15 @@ def _searched(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 def _open_rows(met: DataFrame, components: DataFrame | None) -> DataFrame:
     """Rows of ``met`` whose key still joins several components, with their component."""
-    if components is None:
-        met = met.withColumn("component", F.col("id"))
-    else:
+    component = F.col("id")
+    if components is not None:
         met = met.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left")
-        met = met.withColumn("component", F.coalesce("component", "id"))
+        component = F.coalesce("component", "id")
     shared = (
-        met.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        met.groupBy("key").agg(F.min(component).alias("least"), F.max(component).alias("most"))
         .where("least < most").select("key")
     )
-    return cut_lineage(met.join(shared, "key"), "links")
+    return cut_lineage(met.join(shared, "key").withColumn("component", component), "links")
 
 
 def _pairs_left(rows: DataFrame) -> tuple[float, int]:
