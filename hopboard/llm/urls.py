@@ -42,7 +42,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     shapes = rules.select("labels", "path_length").distinct()
     sizes = shapes.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     rules = rules.groupBy("rule", "host_length").agg(F.max("action").alias("action")).withColumn(
-        "rule_digest", _digest(F.col("rule")))
+        "digest", _digest(F.col("rule")))
+    # Rules that share the first 32 bits by chance lie together; with a billion rules that is hardly ever more than four.
+    rules = rules.groupBy(_short(F.col("digest")).alias("short")).agg(
+        F.collect_list(F.struct("digest", "rule", "host_length", "action")).alias("candidates"))
 
     upper, lower = string.ascii_uppercase, string.ascii_lowercase
     parsed = pages.withColumns({
@@ -63,8 +66,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         .withColumn("digest", _digest(F.concat("suffix", "prefix")))
         .select("host", "path", "digest")
     )
-    fits = expanded.join(
-        rules, (_short(F.col("digest")) == _short(F.col("rule_digest"))) & (F.col("digest") == F.col("rule_digest")))
+    confirmed = F.filter("candidates", lambda rule: rule["digest"] == F.col("digest"))
+    fits = expanded.withColumn("short", _short(F.col("digest"))).join(rules, "short").select(
+        "host", "path", F.inline(confirmed))
     rank = F.struct(F.length("rule"), "host_length")
     judged = fits.groupBy("host", "path").agg(
         F.max_by("rule", rank).alias("rule"), F.max_by("action", rank).alias("verdict"))
