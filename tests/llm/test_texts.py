@@ -1,3 +1,4 @@
+import random
 import os
 import re
 from collections import defaultdict
@@ -37,6 +38,23 @@ def test_url_rules(spark):
     assert all((r.host, r.path, r.rule, r.verdict) == cases[r.url] for r in out)
 
 
+def test_url_rules_equal_a_search_through_all_rules(spark):
+    rng = random.Random(8)
+    hosts, paths = ["a", "b.a", "c.b.a", "ab.a", "b"], ["", "/", "/x", "/x/", "/x/y", "/xy"]
+    rules = [(rng.choice(hosts), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(12)]
+    urls = [f"http://{host}{path}" for host in [*hosts, "d.c.b.a", "c", ""] for path in [*paths, "/x/yz", "/z"]]
+
+    def verdict(url):
+        host, slash, path = url[7:].partition("/")
+        fits = [(len(h + p), len(h), action, h + p) for h, p, action in rules
+                if f".{host}".endswith(f".{h}") and (slash + path).startswith(p)]
+        return max(fits)[:1:-1] if fits else (None, "allow")
+
+    table = spark.createDataFrame(rules, "host string, path string, action string")
+    out = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), table).collect()
+    assert len(out) == len(urls) and {r.url: (r.rule, r.verdict) for r in out} == {u: verdict(u) for u in urls}
+
+
 def test_personal_data(spark):
     # Made-up numbers and addresses.
     text = ("Ω mail a.b@c.example.com.  call +1 (017) 555-7713 ip 1.2.3.256 then 10.0.0.255; card 4111 1111 1111 1111, "
