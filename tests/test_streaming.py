@@ -152,6 +152,18 @@ def test_stream_file_reader_takes_a_folder(spark, work):
     assert s.isStreaming and s.schema == ENVELOPE
 
 
+def test_stream_takes_single_files_and_tables_of_many_files(spark, work):
+    rows = [(None, None, "t", 0, i, at(i), 0) for i in range(6)]
+    spark.createDataFrame(rows, ENVELOPE).repartition(3).write.parquet(f"{work}/in/many.parquet")
+    part = next(f for f in sorted(os.listdir(f"{work}/in/many.parquet")) if f.startswith("part-"))
+    os.link(f"{work}/in/many.parquet/{part}", f"{work}/in/one.parquet")
+    for name in ("many", "one"):
+        stream = stream_topic_files(spark, f"{work}/in", f"{name}.parquet")
+        jobs.subscribe_to_table(stream, f"{work}/{name}", f"{work}/ck/{name}").awaitTermination()
+        want = spark.read.parquet(f"{work}/in/{name}.parquet")
+        assert want.count() and spark_rows(spark.read.parquet(f"{work}/{name}")) == spark_rows(want)
+
+
 def test_late_rows_are_dropped_behind_the_watermark(spark, work):
     src = f"{work}/in"
     schema = "partition int, offset bigint, ts timestamp"
