@@ -95,3 +95,11 @@ def test_coverage_counts_equal_pairs(spark, folder):
     listed = pairs.groupBy("partition", "offset", "view_ts", "copies").agg(
         F.count("user_ts").alias("records"), F.size(F.collect_set(gender)).alias("genders"))
     assert spark_rows(lb.coverage_per_view(views, users)) == spark_rows(listed)
+
+
+def test_counting_sorts_rows_and_holds_no_groups(spark, capsys):
+    users = spark.createDataFrame([(at(90), "u1", "F")], USERS).withColumnRenamed("userid", "uid")
+    interval_match_counts(spark.createDataFrame([(at(100), "u1", "A", 1)], VIEWS), users,
+                          "userid", "uid", "view_ts", "user_ts", "gender").explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Aggregate" not in plan
