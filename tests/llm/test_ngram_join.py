@@ -3,6 +3,9 @@ import random
 import numpy as np
 import pytest
 
+import pyarrow as pa
+
+from hopboard.llm.links import _to_compare
 from hopboard.llm import links, ngram_join
 from hopboard.llm.near_copies import near_copy_groups
 from hopboard.llm.ngram_join import prefix, similar_documents
@@ -72,3 +75,11 @@ def test_similar_sets_share_the_matches_that_their_prefixes_ask_for():
             assert len(np.intersect1d(*read)) >= least
     assert len(asked) > 1
     assert ngram_join.MOST_MATCHES >= max(asked)
+
+
+def test_only_documents_that_share_enough_keys_are_compared():
+    rows = [(1, [5, 6, 7], False), (4, [9], False), (2, [5, 6], True), (3, [7], True)]
+    batch = pa.RecordBatch.from_pylist([
+        {"id": i, "home": 1, "slice": 0, "part": 0, "passing": passing, "component": i, "matches": 2,
+         "keys": keys, "levels": [1] * len(keys)} for i, keys, passing in rows])
+    assert sorted(i for b in _to_compare([batch]) for i in b.column("id").to_pylist()) == [1, 2]
