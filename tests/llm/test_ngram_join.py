@@ -1,12 +1,11 @@
 import random
 
 import numpy as np
-import pytest
-
 import pyarrow as pa
+import pytest
 
-from hopboard.llm.links import _to_compare
 from hopboard.llm import links, ngram_join
+from hopboard.llm.links import _to_compare
 from hopboard.llm.near_copies import near_copy_groups
 from hopboard.llm.ngram_join import prefix, similar_documents
 from tests.llm.rows import documents, nothing, words
