@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hopboard.operators import overlaps
 from hopboard.operators.overlaps import overlapping_groups
 from hopboard.operators.paths import visit_paths
 from hopboard.plans import page_reports
@@ -108,6 +109,16 @@ def test_large_audiences_meet_by_their_samples(spark):
     assert all(abs(found[k] - exact[k]) < 0.03 for k in found)
 
 
+def test_pairs_are_measured_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_GROUPS", 2)
+    sets = {f"page {i}": set(range(i, 3 * i + 9)) for i in range(11)}
+    members = spark.createDataFrame([(g, i) for g, of in sets.items() for i in of], "page string, viewer long")
+    rows = overlapping_groups(members, "page", "viewer", 0.2).collect()
+    exact = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets
+             if a < b and len(sets[a] & sets[b]) >= 0.2 * len(sets[a] | sets[b])}
+    assert {(r.a, r.b): r.shared for r in rows} == exact and len(rows) == len(exact)
+
+
 def plain_paths(visits, least):
     """Frequent paths, grown page by page from those already frequent."""
     def contains(visit, path):
