@@ -30,7 +30,7 @@ from hopboard.operators.ranking import (
     with_position,
 )
 from hopboard.operators.windows import hopping_windows, view_metrics, windowed_metrics
-from hopboard.session import cut_lineage
+from hopboard.session import cut_lineage, size_shuffles
 from hopboard.sources.tables import page_views, user_records
 
 GROUP = ["gender", "pageid"]
@@ -179,7 +179,9 @@ def top_pages_plan(views: DataFrame, users: DataFrame, latest: str = "per_key",
 
 
 def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return page_views(spark, data_dir), user_records(spark, data_dir)
+    tables = page_views(spark, data_dir), user_records(spark, data_dir)
+    size_shuffles(*tables)
+    return tables
 
 
 # ---------------------------------------------------------------- queries

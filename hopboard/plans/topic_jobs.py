@@ -25,7 +25,7 @@ from hopboard.operators.records import (
     rejected_rows,
 )
 from hopboard.plans import leaderboard as lb
-from hopboard.session import run_dir
+from hopboard.session import run_dir, size_shuffles
 from hopboard.sources.registry import Registry, load_registry, subject_for
 from hopboard.sources.tables import (
     PAGEVIEW_TOPIC,
@@ -126,6 +126,7 @@ def qualify_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Decoded page views and user records of the topics, in the shape of the landed tables."""
     registry = registry_of(spark, data_dir)
+    size_shuffles(*(read_table(spark, data_dir, table) for table in (PAGEVIEW_TOPIC, USER_TOPIC)))
     pv_fields, us_fields = ["userid", "pageid", "viewtime"], ["userid", "gender"]
     pv = decoded_rows(_checked(spark, data_dir, PAGEVIEW_TOPIC, defaults.PAGEVIEWS_TOPIC, registry, pv_fields),
                       pv_fields)

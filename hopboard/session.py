@@ -9,6 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows of the input tables for each task that sorts or groups them.
+ROWS_PER_TASK = 250_000
+PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+ADVISORY_KEY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 _SHIPPED: set[str] = set()
 
 
@@ -22,6 +27,21 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(context.applicationId)
 
 
+def size_shuffles(*tables: DataFrame, times: int = 1) -> None:
+    """Let the session shuffle in as many partitions as ``tables`` need, so that a task's memory doesn't grow with them.
+
+    ``times`` says how many rows a job makes of each. The number is only ever
+    raised. Spark merges small partitions up to a size in compressed bytes, of
+    which a click takes very few; unless the session names a size, it is 8 MB.
+    """
+    spark = tables[0].sparkSession
+    needed = -(-times * sum(table.count() for table in tables) // ROWS_PER_TASK)
+    if needed > int(spark.conf.get(PARTITIONS_KEY)):
+        spark.conf.set(PARTITIONS_KEY, str(needed))
+        if spark.conf.get(ADVISORY_KEY, None) is None:
+            spark.conf.set(ADVISORY_KEY, "8m")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 

@@ -2,6 +2,7 @@
 
 import re
 
+from hopboard import session
 from hopboard.plans import leaderboard as lb
 from tests.compare import sf_dir
 
@@ -70,3 +71,23 @@ def test_latest_window_is_a_hash_aggregate(spark):
 def test_scans_read_only_needed_columns(spark):
     p = plan(lb.interval_left_join(spark, sf_dir("sf0.01")))
     assert "agent" not in p
+
+
+def test_larger_tables_are_shuffled_in_more_parts(spark, work, monkeypatch):
+    keys = [session.PARTITIONS_KEY, session.ADVISORY_KEY]
+    old = {key: spark.conf.get(key, None) for key in keys}
+    click = "timestamp_seconds(1767225600 + id * 60) AS {}, CAST(id % 7 AS string) AS userid"
+    spark.range(900).selectExpr(*click.format("view_ts").split(", "), "'p' AS pageid", "id AS viewtime").write.parquet(
+        f"{work}/view_archive.parquet")
+    spark.range(300).selectExpr(*click.format("user_ts").split(", "), "'F' AS gender").write.parquet(
+        f"{work}/user_archive.parquet")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 40)
+    try:
+        sums = lb.viewtime_sum(spark, work).groupBy("gender").sum("viewtime_sum").collect()
+        assert spark.conf.get(session.PARTITIONS_KEY) == "30"
+        session.size_shuffles(spark.range(40))  # a small table next to it takes none away
+        assert spark.conf.get(session.PARTITIONS_KEY) == "30"
+    finally:
+        for key in keys:
+            spark.conf.unset(key) if old[key] is None else spark.conf.set(key, old[key])
+    assert {r[0]: r[1] for r in sums} == {"F": 6 * sum(range(300)), None: 6 * sum(range(300, 900))}
