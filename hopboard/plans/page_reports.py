@@ -16,7 +16,7 @@ from hopboard.operators.joins import interval_match_counts
 from hopboard.operators.overlaps import overlapping_groups
 from hopboard.operators.ranking import top_k_per_group
 from hopboard.operators.windows import hopping_windows
-from hopboard.session import cut_lineage, run_dir
+from hopboard.session import cut_lineage, run_dir, size_shuffles
 from hopboard.sources.tables import USER_FEED, VIEW_FEED, page_views, read_table
 
 RECORD_ID = ["partition", "offset"]
@@ -178,8 +178,10 @@ def corrected_boards(views: DataFrame, users: DataFrame, grace: str = "30 second
 
 def board_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries of the windows' boards that late records change; the corrected boards are written as a table."""
+    views, users = (read_table(spark, data_dir, name) for name in (VIEW_FEED, USER_FEED))
+    size_shuffles(views, users, times=defaults.WINDOW // defaults.SLIDE)
     corrections, boards = corrected_boards(
-        read_table(spark, data_dir, VIEW_FEED).select("arrived_at", "view_ts", "userid", "pageid", "viewtime"),
-        read_table(spark, data_dir, USER_FEED).select("arrived_at", "user_ts", "userid", "gender"))
+        views.select("arrived_at", "view_ts", "userid", "pageid", "viewtime"),
+        users.select("arrived_at", "user_ts", "userid", "gender"))
     boards.write.parquet(f"{run_dir(spark, 'board_corrections')}/boards")
     return corrections

@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+
 from hopboard import session
 from hopboard.plans import leaderboard as lb
+from hopboard.plans import page_reports
 from tests.compare import sf_dir
 
 
@@ -73,21 +76,34 @@ def test_scans_read_only_needed_columns(spark):
     assert "agent" not in p
 
 
-def test_larger_tables_are_shuffled_in_more_parts(spark, work, monkeypatch):
-    keys = [session.PARTITIONS_KEY, session.ADVISORY_KEY]
-    old = {key: spark.conf.get(key, None) for key in keys}
+@pytest.fixture()
+def shuffle_settings(spark):
+    """Puts the session's settings for shuffles back after the test."""
+    old = {key: spark.conf.get(key, None) for key in (session.PARTITIONS_KEY, session.ADVISORY_KEY)}
+    yield
+    for key, value in old.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_larger_tables_are_shuffled_in_more_parts(spark, work, monkeypatch, shuffle_settings):
     click = "timestamp_seconds(1767225600 + id * 60) AS {}, CAST(id % 7 AS string) AS userid"
     spark.range(900).selectExpr(*click.format("view_ts").split(", "), "'p' AS pageid", "id AS viewtime").write.parquet(
         f"{work}/view_archive.parquet")
     spark.range(300).selectExpr(*click.format("user_ts").split(", "), "'F' AS gender").write.parquet(
         f"{work}/user_archive.parquet")
     monkeypatch.setattr(session, "ROWS_PER_TASK", 40)
-    try:
-        sums = lb.viewtime_sum(spark, work).groupBy("gender").sum("viewtime_sum").collect()
-        assert spark.conf.get(session.PARTITIONS_KEY) == "30"
-        session.size_shuffles(spark.range(40))  # a small table next to it takes none away
-        assert spark.conf.get(session.PARTITIONS_KEY) == "30"
-    finally:
-        for key in keys:
-            spark.conf.unset(key) if old[key] is None else spark.conf.set(key, old[key])
+    sums = lb.viewtime_sum(spark, work).groupBy("gender").sum("viewtime_sum").collect()
+    assert spark.conf.get(session.PARTITIONS_KEY) == "30"
+    session.size_shuffles(spark.range(40))  # a small table next to it takes none away
+    assert spark.conf.get(session.PARTITIONS_KEY) == "30"
     assert {r[0]: r[1] for r in sums} == {"F": 6 * sum(range(300)), None: 6 * sum(range(300, 900))}
+
+
+def test_corrected_boards_are_shuffled_for_every_window_of_a_record(spark, work, monkeypatch, shuffle_settings):
+    time = "timestamp_seconds(1767225600 + id) AS {0}, timestamp_seconds(1767225601 + id * 60) AS arrived_at"
+    for name, at, other in (("view_feed", "view_ts", "'p' AS pageid, id AS viewtime"), ("user_feed", "user_ts", "'F' AS gender")):
+        spark.range(5).selectExpr(*f"{time.format(at)}, 'u' AS userid, {other}".split(", ")).write.parquet(
+            f"{work}/{name}.parquet")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 3)
+    assert page_reports.board_corrections(spark, work).count() > 0
+    assert spark.conf.get(session.PARTITIONS_KEY) == "20"
