@@ -230,3 +230,13 @@ def test_publisher_single_newest_window_reading(spark, work):
     decode = record_decoder(schema, schema)
     got = {tuple(decode(bytes(r["value"])[5:]).values())[:3] for r in spark.read.parquet(f"{work}/sink").collect()}
     assert got == {(None, "A", 1), ("FEMALE", "C", 50), ("FEMALE", "A", 5)}
+
+
+def test_small_triggers_need_not_keep_state_in_all_of_a_sessions_partitions(spark, work):
+    spark.sql("SELECT timestamp'2026-03-01 00:00:00' AS at, 1 AS n").write.parquet(f"{work}/in")
+    stream = spark.readStream.schema("at timestamp, n int").parquet(f"{work}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run = jobs.start_to_table(jobs.drop_late(stream, "at"), f"{work}/out", f"{work}/checkpoint", partitions=2)
+    run.awaitTermination()
+    assert {o["numShufflePartitions"] for p in run.recentProgress for o in p["stateOperators"]} == {2}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "2"
