@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopboard.llm.components import connected_components
@@ -45,7 +45,7 @@ def _offered(line: Column, length: Column, edits: int) -> list[Column]:
 
 
 def _looked_up(line: Column, length: Column, edits: int) -> list[Column]:
-    """Keys of the substrings that can be a segment of a line as long or up to ``edits`` shorter."""
+    """Keys of the other substrings that can be a segment of a line as long or up to ``edits`` shorter."""
     keys = []
     for shorter in range(edits + 1):
         other = length - shorter
@@ -53,7 +53,7 @@ def _looked_up(line: Column, length: Column, edits: int) -> list[Column]:
             # At most i edits lie before segment i, and edits - i after it.
             first = max(-i, shorter - (edits - i))
             last = min(i, shorter + (edits - i))
-            keys += [_key(other, i, F.substr(line, start + shift, size)) for shift in range(first, last + 1)]
+            keys += [_key(other, i, F.substr(line, start + shift, size)) for shift in range(first, last + 1) if shorter or shift]
     return keys
 
 
@@ -76,31 +76,30 @@ def _near_lines(lines: DataFrame, edits: int, least: int) -> DataFrame:
     first_b, the (id, line_no) where each stands first. A pair may come up more
     than once, in either order.
 
-    The keys are computed once and stored. Few of them are shared by different
-    lines; only those lines are fetched, and a pair leaves the join only if its
-    edit distance holds: many versions of one line do not list their pairs.
+    A line looks its own segments up, too. All keys are dealt over tasks once,
+    where those that only one line has are left out. Few are shared; only the
+    lines that share them are fetched, and a pair leaves the join only if its edit
+    distance holds: many versions of one line do not list their pairs.
     """
     length = F.length("line")
     keys = F.array(*_offered(F.col("line"), length, edits), *_looked_up(F.col("line"), length, edits))
     keyed = lines.where(length >= least).select("line_hash", F.posexplode(keys).alias("at", "key")).select(
-        "line_hash", "key", F.when(F.col("at") <= edits, 1).otherwise(2).cast("byte").alias("side"))
+        "line_hash", "key", (F.col("at") <= edits).alias("offers"))
+    sharing = Window.partitionBy("key")
+    shared = keyed.select(
+        "*", F.min("line_hash").over(sharing).alias("least"), F.max("line_hash").over(sharing).alias("most"),
+        F.max("offers").over(sharing).alias("offered")).where("least < most and offered")
     folder = run_dir(lines.sparkSession, "lines")
-    keyed.write.parquet(folder)
-    keyed = lines.sparkSession.read.parquet(folder)
-    shared = (
-        keyed.groupBy("key")
-        .agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most"), F.bit_or("side").alias("sides"))
-        .where("least < most and sides = 3").select("key")
-    )
-    met = cut_lineage(keyed.join(shared, "key").distinct(), "lines")
-    parts = met.where("side = 1").groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    shared.groupBy("key", "line_hash").agg(F.max("offers").alias("offers")).write.parquet(folder)
+    met = lines.sparkSession.read.parquet(folder)
+    parts = met.where("offers").groupBy("key").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     texts = lines.join(met.select("line_hash").distinct(), "line_hash").groupBy("line_hash").agg(
         F.first("line").alias("line"), F.min(F.struct("id", "line_no")).alias("first"))
     met = cut_lineage(met.join(parts, "key").join(texts, "line_hash"), "lines")
-    offered = met.where("side = 1").select(
+    offered = met.where("offers").select(
         "key", F.pmod(F.xxhash64("line_hash"), "parts").cast("int").alias("part"), F.col("line").alias("one"),
         F.col("line_hash").alias("a"), F.col("first").alias("first_a"))
-    looked_up = met.where("side = 2").select(
+    looked_up = met.select(
         "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("line").alias("other"),
         F.col("line_hash").alias("b"), F.col("first").alias("first_b"))
     near = (F.col("a") != F.col("b")) & (F.levenshtein("one", "other", edits) >= 0)

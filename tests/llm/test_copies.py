@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from hopboard.llm.components import connected_components
 from hopboard.llm.lines import drop_repeated_lines, lines_near_earlier, repeated_lines
 from hopboard.llm.near_copies import drop_near_copies, near_copy_groups
@@ -90,6 +92,15 @@ def test_lines_near_earlier_ones_equal_brute_force(spark):
     assert lines_near_earlier(nothing(spark)).isEmpty()
 
 
+def test_only_keys_that_lines_share_are_stored(spark, work, monkeypatch):
+    monkeypatch.setattr(lines_module, "run_dir", lambda spark, job: f"{work}/keys")
+    docs = spark.createDataFrame([(1, "the first of two equal lines"), (2, "the first of two equal lanes\nnothing else is like this line")],
+                                 "doc_id long, text string")
+    assert [tuple(r) for r in lines_near_earlier(docs).collect()] == [(2, 1, 1)]
+    holders = spark.read.parquet(f"{work}/keys").groupBy("key").agg(F.count_distinct("line_hash").alias("n")).collect()
+    assert holders and all(r.n == 2 for r in holders)
+
+
 def test_repeated_lines_stay_where_they_are_first(spark):
     long = " ".join(words(8, 12))
     texts = [f"{long}\nown one", f"{long[:-1]}\n\nown two", "own one", None, "", "a\na\nb"]
