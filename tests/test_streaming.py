@@ -240,3 +240,15 @@ def test_small_triggers_need_not_keep_state_in_all_of_a_sessions_partitions(spar
     run.awaitTermination()
     assert {o["numShufflePartitions"] for p in run.recentProgress for o in p["stateOperators"]} == {2}
     assert spark.conf.get("spark.sql.shuffle.partitions") == before != "2"
+
+
+def test_a_single_step_drops_late_rows_by_the_trigger_just_before(spark, work):
+    for second in (100, 50, 95, 1000):
+        spark.range(1).selectExpr(f"timestamp_seconds({second}) AS at").coalesce(1).write.mode("append").parquet(f"{work}/in")
+    stream = spark.readStream.schema("at timestamp").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    kept = {}
+    for one_step in (True, False):
+        out = f"{work}/{one_step}"
+        jobs.start_to_table(jobs.drop_late(stream, "at"), out, f"{out}-checkpoint", one_step=one_step).awaitTermination()
+        kept[one_step] = sorted(r[0] for r in spark.read.parquet(out).selectExpr("unix_seconds(at)").collect())
+    assert kept == {True: [95, 100], False: [50, 95, 100]}
