@@ -99,6 +99,16 @@ def test_larger_tables_are_shuffled_in_more_parts(spark, work, monkeypatch, shuf
     assert {r[0]: r[1] for r in sums} == {"F": 6 * sum(range(300)), None: 6 * sum(range(300, 900))}
 
 
+def test_small_parts_are_merged_less_in_a_session_with_partitions_enough(spark, shuffle_settings):
+    spark.conf.set(session.PARTITIONS_KEY, "200")
+    spark.conf.unset(session.ADVISORY_KEY)
+    session.size_shuffles(spark.range(40))
+    assert (spark.conf.get(session.PARTITIONS_KEY), spark.conf.get(session.ADVISORY_KEY)) == ("200", "8m")
+    spark.conf.set(session.ADVISORY_KEY, "32m")
+    session.size_shuffles(spark.range(40))
+    assert spark.conf.get(session.ADVISORY_KEY) == "32m"
+
+
 def test_corrected_boards_are_shuffled_for_every_window_of_a_record(spark, work, monkeypatch, shuffle_settings):
     time = "timestamp_seconds(1767225600 + id) AS {0}, timestamp_seconds(1767225601 + id * 60) AS arrived_at"
     for name, at, other in (("view_feed", "view_ts", "'p' AS pageid, id AS viewtime"), ("user_feed", "user_ts", "'F' AS gender")):
